@@ -42,11 +42,19 @@ def resolve_duplicates(source: DataFrame, keys=S.MERGE_KEY, order: list[str] | N
     return resolved.unionByName(source.filter(~_key_not_null(keys)))
 
 
-def _apply(target: DataFrame, unique_source: DataFrame, null_key_source: DataFrame, keys) -> DataFrame:
-    """Merge a source that is unique on its non-null keys."""
+def _apply(target: DataFrame, unique_source: DataFrame, null_key_source: DataFrame, keys,
+           broadcast_source: bool = False) -> DataFrame:
+    """Merge a source that is unique on its non-null keys. With ``broadcast_source``
+    (for a source whose size was checked to be small) the target is only scanned and
+    filtered against the broadcast keys, never shuffled."""
     cols = target.columns
-    kept = target.join(unique_source.select(*keys), list(keys), "left_anti")
-    target_counts = target.filter(_key_not_null(keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    src_keys = unique_source.select(*keys)
+    if broadcast_source:
+        src_keys = F.broadcast(src_keys)
+    kept = target.join(src_keys, list(keys), "left_anti")
+    # Only target rows whose key the source holds are counted (and moved).
+    target_counts = (target.join(src_keys, list(keys), "left_semi")
+                     .groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")))
     # Each source row replaces every target row of its key (identical copies stay
     # copies) or is inserted once when the key is new.
     copies = unique_source.join(target_counts, list(keys), "left").withColumn(
@@ -106,8 +114,13 @@ def compact_batches(batches: DataFrame, order: list[str], keys=S.MERGE_KEY,
 
 
 def merge_compacted(target: DataFrame, batches: DataFrame, order: list[str],
-                    keys=S.MERGE_KEY) -> DataFrame:
+                    keys=S.MERGE_KEY, broadcast_limit: int = 0) -> DataFrame:
     """The table after merging each batch in ``order``, in resolve mode, computed in
-    one pass (see :func:`compact_batches`)."""
+    one pass (see :func:`compact_batches`). When ``broadcast_limit`` is positive the
+    compacted batch is counted, and broadcast if it has at most that many rows."""
     unique, nulls = compact_batches(batches, order, keys, target.columns)
-    return _apply(target, unique, nulls, tuple(keys))
+    small = False
+    if broadcast_limit > 0:
+        unique = unique.persist()
+        small = unique.count() <= broadcast_limit
+    return _apply(target, unique, nulls, tuple(keys), broadcast_source=small)

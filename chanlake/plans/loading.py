@@ -20,11 +20,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chanlake import schemas as S
 from chanlake.operators.merge import merge_compacted, merge_upsert
 from chanlake.operators.transforms import curate_channels
 from chanlake.sources.channel_table import ChannelTable, stage_batch
-from chanlake.sources.snapshots import object_status, parse_records, read_snapshot_files
+from chanlake.sources.snapshots import exploded_records, object_status, parse_records, with_object_records
 
 ARRIVAL = ["arrived_at", "file_id"]
 
@@ -76,6 +75,8 @@ def load_objects(spark: SparkSession, table: ChannelTable, files: DataFrame, lin
             recs = parse_records(lines.join(one.select("file_id"), "file_id", "left_semi"))
             load_object(spark, table, recs, one, staging_root, f"{run_id}-{fid}")
     elif mode == "compacted":
+        if not good.limit(1).count():
+            return _finish(table, todo, failed, batch)
         recs = parse_records(lines.join(good.select("file_id", "arrived_at"), "file_id"))
         curated = curate_channels(recs, keep=tuple(ARRIVAL))
         staged = stage_batch(spark, curated, staging_root, run_id)
@@ -88,6 +89,11 @@ def load_objects(spark: SparkSession, table: ChannelTable, files: DataFrame, lin
             staged.drop()
     else:
         raise ValueError(f"mode must be 'compacted' or 'per_object', not {mode!r}")
+    return _finish(table, todo, failed, batch)
+
+
+def _finish(table: ChannelTable, todo: DataFrame, failed: DataFrame, batch: int) -> DataFrame:
+    """Record this run's failures and return its ledger rows."""
     if failed.limit(1).count():
         _record_failures(table, failed, batch)
     return todo.select("file_id", "object_key",
@@ -118,17 +124,18 @@ def load_snapshot(spark: SparkSession, table: ChannelTable, path: str, file_id:
     and key) into ``table``. A malformed object leaves the table unchanged. Returns the
     outcome, SUCCEEDED or FAILED, which is also recorded."""
     table.ensure()
-    recs = read_snapshot_files(spark, path)
+    raw = spark.read.text(path, wholetext=True).select(F.lit(file_id).alias("file_id"), "value")
+    objs = with_object_records(raw).persist()
     obj = spark.createDataFrame([(file_id, object_key)], "file_id long, object_key string")
-    raw = spark.read.text(path, wholetext=True)
-    from chanlake.sources.snapshots import object_lines
-    all_lines = object_lines(raw)
-    n_bad = parse_records(all_lines).filter(~F.col("good")).limit(1).count()
-    batch = (table.current_version() or 0) + 1
-    if n_bad:
-        _record_failures(table, obj, batch)
-        return "FAILED"
-    return load_object(spark, table, recs.drop("path"), obj, staging_root, f"{uuid.uuid4().hex}-{file_id}")
+    try:
+        ok = all(r.ok for r in objs.select("ok").collect())
+        if not ok:
+            _record_failures(table, obj, (table.current_version() or 0) + 1)
+            return "FAILED"
+        recs = exploded_records(objs, ("file_id",))
+        return load_object(spark, table, recs, obj, staging_root, f"{uuid.uuid4().hex}-{file_id}")
+    finally:
+        objs.unpersist()
 
 
 def curated_rows(files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -138,6 +145,3 @@ def curated_rows(files: DataFrame, lines: DataFrame) -> DataFrame:
     recs = parse_records(lines.join(st, "file_id"))
     return curate_channels(recs, keep=("file_id", "line_no", "object_key", "arrived_at"))
 
-
-def flat_columns() -> list[str]:
-    return list(S.FLAT_COLUMNS)

@@ -38,6 +38,7 @@ class ChannelTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self._known: int | None = None
 
     # -- storage helpers (Hadoop FileSystem, so any cluster file system works) --
     def _fs_path(self, p: str):
@@ -56,8 +57,16 @@ class ChannelTable:
         return sorted(out)
 
     def current_version(self) -> int | None:
-        v = self.versions()
-        return v[-1] if v else None
+        """The highest committed version. The listing is done once per object; this
+        object's own commits keep it current (one writer at a time)."""
+        if self._known is None:
+            v = self.versions()
+            self._known = v[-1] if v else 0
+        return self._known or None
+
+    def refresh(self) -> int | None:
+        self._known = None
+        return self.current_version()
 
     def exists(self) -> bool:
         return self.current_version() is not None
@@ -92,6 +101,7 @@ class ChannelTable:
         ledger.coalesce(1).write.mode("errorifexists").parquet(f"{d}/ledger")
         fs, marker = self._fs_path(f"{d}/{_MARKER}")
         fs.create(marker, False).close()
+        self._known = nxt
         return nxt
 
     def ensure(self) -> bool:

@@ -114,31 +114,30 @@ def split_object_text(text: Column) -> Column:
     return F.when(stripped.startswith("["), as_array).otherwise(as_lines)
 
 
-def object_lines(objects: DataFrame, text_col: str = "value") -> DataFrame:
-    """Whole-object texts -> one row per record text ``(line_no, line)``, keeping the
-    other columns. An array that does not parse gives one null line, so that the
-    object counts as malformed."""
-    parts = split_object_text(F.col(text_col))
-    keep = [c for c in objects.columns if c != text_col]
-    exploded = objects.select(
-        *keep,
-        F.when(parts.isNull(), F.array(F.lit(None).cast("string"))).otherwise(parts).alias("_parts"),
-        F.regexp_replace(F.col(text_col), r"^[ \t\r\n]+|[ \t\r\n]+$", "").alias("_stripped"),
-    )
-    exploded = exploded.filter(F.col("_stripped") != "").drop("_stripped")
-    return exploded.select(*keep, F.posexplode("_parts").alias("line_no", "line"))
+def with_object_records(objects: DataFrame, text_col: str = "value") -> DataFrame:
+    """Whole-object texts -> adds ``records`` (the record texts; empty for an empty
+    object) and ``ok`` (every record is a JSON object). The check runs inside each
+    object's own row, so no grouping across rows is needed."""
+    text = F.col(text_col)
+    blank = F.regexp_replace(text, r"^[ \t\r\n]+|[ \t\r\n]+$", "") == ""
+    records = F.when(blank, F.array().cast("array<string>")).otherwise(split_object_text(text))
+    ok = F.coalesce(records.isNotNull() & F.forall(records, lambda x: is_json_object(x)), F.lit(False))
+    return objects.withColumn("records", records).withColumn("ok", ok)
+
+
+def exploded_records(objects: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """Records of well-formed objects (``with_object_records`` first), parsed with
+    the raw schema: the ``keep`` columns, line_no and the raw columns."""
+    good = objects.filter("ok").select(*keep, F.posexplode("records").alias("line_no", "line"))
+    return parse_records(good).drop("line", "good")
 
 
 def read_snapshot_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Read snapshot files with the explicit raw schema, one row per record, with the
     file's path. Files in which any record is not a JSON object yield no rows. Each
     file is read whole (a daily snapshot is bounded by the collector's page limits) and
-    its records are parsed in parallel with other files."""
+    files are parsed in parallel."""
     raw = spark.read.text(paths, wholetext=True).select(
         F.col("_metadata.file_path").alias("path"), "value"
     )
-    lines = object_lines(raw)
-    parsed = parse_records(lines)
-    bad = parsed.groupBy("path").agg(F.min(F.col("good").cast("int")).alias("ok"))
-    good_paths = bad.filter(F.col("ok") == 1).select("path")
-    return parsed.join(good_paths, "path", "left_semi").select("path", "line_no", *S.RAW_COLUMNS)
+    return exploded_records(with_object_records(raw), ("path",))

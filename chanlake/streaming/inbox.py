@@ -14,8 +14,6 @@ ledger, committed with the data, and skip objects already there.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +21,11 @@ from chanlake import schemas as S
 from chanlake.functions.columns import parse_counter, utc_date
 from chanlake.operators.transforms import curate_channels
 from chanlake.sources.channel_table import ChannelTable
-from chanlake.sources.snapshots import is_json_object, parse_records, split_object_text
+from chanlake.sources.snapshots import exploded_records, with_object_records
+
+
+# Most compacted micro-batch rows whose keys are broadcast to the table scan.
+BROADCAST_ROWS = 2_000_000
 
 
 def snapshot_stream(spark: SparkSession, inbox: str, max_files: int = 1) -> DataFrame:
@@ -38,22 +40,17 @@ def snapshot_stream(spark: SparkSession, inbox: str, max_files: int = 1) -> Data
         .option("maxFileAge", "3650d")
         .load(inbox)
     )
-    parts = split_object_text(F.col("value"))
-    blank = F.regexp_replace(F.col("value"), r"^[ \t\r\n]+|[ \t\r\n]+$", "") == ""
-    records = F.when(blank, F.array().cast("array<string>")).otherwise(parts)
-    ok = F.coalesce(F.forall(records, lambda x: is_json_object(x)), F.lit(False))
-    return raw.select(
+    objs = with_object_records(raw.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_modification_time").alias("arrived"),
-        F.when(blank, F.lit(True)).otherwise(ok & records.isNotNull()).alias("ok"),
-        records.alias("records"),
-    )
+        "value",
+    ))
+    return objs.select("path", "arrived", "ok", "records")
 
 
 def stream_records(objects: DataFrame) -> DataFrame:
     """Records of well-formed objects: path, arrived, line_no and the raw columns."""
-    good = objects.filter("ok").select("path", "arrived", F.posexplode("records").alias("line_no", "line"))
-    return parse_records(good).drop("line", "good")
+    return exploded_records(objects, ("path", "arrived"))
 
 
 def _overwrite_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -80,39 +77,44 @@ def run_snapshot_reader(spark: SparkSession, inbox: str, out: str, checkpoint: s
     q.awaitTermination()
 
 
-def run_upsert_stream(spark: SparkSession, inbox: str, table: ChannelTable, staging_root: str,
-                      checkpoint: str, max_files: int = 1) -> None:
+def run_upsert_stream(spark: SparkSession, inbox: str, table: ChannelTable, checkpoint: str,
+                      max_files: int = 1) -> None:
     """Merge each arriving object into ``table`` (resolve mode), in arrival order, one
     atomic publish per micro-batch. An object already in the table's ledger is
     skipped, so a replayed batch never merges twice. Malformed objects change nothing
-    and are recorded as FAILED in the outcome log."""
+    and are recorded as FAILED in the outcome log beside the table.
+
+    Per batch, only a summary of its objects (path and whether it is well-formed; at
+    most ``max_files`` rows) reaches the driver to decide what to do."""
+    from chanlake.operators.merge import merge_compacted
+
     table.ensure()
     objs = snapshot_stream(spark, inbox, max_files)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        from chanlake.operators.merge import merge_compacted
-        from chanlake.sources.channel_table import stage_batch
-
-        batch = batch.persist()
-        done = table.ledger().select(F.col("object_key").alias("path"))
-        todo = batch.join(done, "path", "left_anti").persist()
-        good = todo.filter("ok")
-        if good.limit(1).count():
-            recs = stream_records(good)
+        summary = batch.select("path", "ok").collect()
+        if not summary:
+            return
+        paths = [r.path for r in summary]
+        done = {r.object_key for r in table.ledger().filter(F.col("object_key").isin(paths))
+                .select("object_key").collect()}
+        good = [r.path for r in summary if r.ok and r.path not in done]
+        failed = [r.path for r in summary if not r.ok and r.path not in done]
+        if good:
+            recs = stream_records(batch.filter(F.col("path").isin(good)))
             curated = curate_channels(recs, keep=("arrived", "path"))
-            staged = stage_batch(spark, curated, staging_root, f"{uuid.uuid4().hex}-{batch_id}")
-            try:
-                merged = merge_compacted(table.read(), staged.read(), ["arrived", "path"])
-                ledger = good.select(F.lit(None).cast("long").alias("file_id"), F.col("path").alias("object_key"),
-                                     F.lit("SUCCEEDED").alias("state"), F.lit(batch_id).cast("long").alias("batch"))
-                table.publish(merged, ledger)
-            finally:
-                staged.drop()
-        failed = todo.filter(~F.col("ok")).select(F.lit(None).cast("long").alias("file_id"),
-                                                  F.col("path").alias("object_key"), F.lit("FAILED").alias("state"))
-        _overwrite_batch(failed, f"{table.root}/_stream_outcomes", batch_id)
-        todo.unpersist()
-        batch.unpersist()
+            # A micro-batch holds at most max_files objects; its keys are counted and
+            # broadcast when small, so the table is scanned rather than shuffled.
+            merged = merge_compacted(table.read(), curated, ["arrived", "path"],
+                                     broadcast_limit=BROADCAST_ROWS)
+            ledger = spark.createDataFrame(
+                [(None, p, "SUCCEEDED", batch_id) for p in good],
+                "file_id long, object_key string, state string, batch long")
+            table.publish(merged, ledger)
+        if failed:
+            rows = spark.createDataFrame([(None, p, "FAILED") for p in failed],
+                                         "file_id long, object_key string, state string")
+            _overwrite_batch(rows, f"{table.root}/_stream_outcomes", batch_id)
 
     q = objs.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint) \
         .trigger(availableNow=True).start()
