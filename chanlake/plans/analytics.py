@@ -56,20 +56,27 @@ def approx_frequent_channels(spark: SparkSession, folder: str, share: float = 0.
     return counts.filter(F.col("hits_approx") >= F.lit(share * total))
 
 
-def predict_missing_country(spark: SparkSession, folder: str, min_support: int = 20) -> DataFrame:
+def predict_missing_country(spark: SparkSession, folder: str, min_support: int = 20,
+                            holdout_share: int = 5) -> DataFrame:
     """Predict the country of catalog channels that declare none.
 
     The model is the most frequent country among training channels with the same
     declared language, backed off to the overall most frequent country when a
     language has fewer than ``min_support`` training channels; confidence is that
     country's share within the group used. Labelled channels whose id ends in A to H
-    are held out from training and predicted too, to measure accuracy."""
+    are held out from training and predicted too, to measure accuracy. When that rule
+    leaves nothing to train on (every id ends in A to H), one labelled channel in
+    ``holdout_share`` is held out instead, chosen by a hash of its id."""
     cat = tb.catalog(spark, folder).select(
         "id", F.col("snippet.country").alias("country"),
         F.coalesce(F.col("snippet.defaultLanguage"), F.lit("")).alias("lang"),
     )
+    labelled = F.col("country").isNotNull()
     holdout = F.col("id").rlike("[A-H]$")
-    train = cat.filter(F.col("country").isNotNull() & ~holdout)
+    if not cat.filter(labelled & ~holdout).limit(1).count():
+        holdout = F.pmod(F.xxhash64("id"), F.lit(holdout_share)) == 0
+    cat = cat.withColumn("_hold", labelled & holdout)
+    train = cat.filter(labelled & ~F.col("_hold"))
     by_lang = train.groupBy("lang", "country").agg(F.count(F.lit(1)).alias("n"))
     w = Window.partitionBy("lang").orderBy(F.col("n").desc(), F.col("country").asc())
     lang_tot = F.sum("n").over(Window.partitionBy("lang"))
@@ -80,13 +87,13 @@ def predict_missing_country(spark: SparkSession, folder: str, min_support: int =
     total = overall.agg(F.sum("n")).first()[0] or 0
     top = overall.orderBy(F.col("n").desc(), F.col("country").asc()).first()
     g_country, g_conf = (top["country"], top["n"] / total) if top else (None, 0.0)
-    targets = cat.filter(F.col("country").isNull() | holdout)
+    targets = cat.filter(~labelled | F.col("_hold"))
     out = targets.join(lang_mode, "lang", "left")
     return out.select(
         "id",
         F.coalesce(F.col("_lc"), F.lit(g_country)).alias("predicted_country"),
         F.coalesce(F.col("_lconf"), F.lit(g_conf)).cast("double").alias("confidence"),
-        (F.col("country").isNotNull() & holdout).alias("holdout"),
+        F.col("_hold").alias("holdout"),
     )
 
 

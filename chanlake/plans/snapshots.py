@@ -333,11 +333,13 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def approx_distinct_channels_by_country(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct channels per snapshot date and country (HyperLogLog++)."""
+def approx_distinct_channels_by_country(spark: SparkSession, folder: str, lg_k: int = 12) -> DataFrame:
+    """Estimated distinct channels per snapshot date and country. Each group keeps a
+    HyperLogLog sketch (about 1.6% standard error at lg_k 12, exact while small); the
+    sketches are mergeable, so per-part results can be combined for dashboards."""
     recs = _json_records(spark, folder).filter(F.col("id").isNotNull())
     return recs.groupBy("snapshot_date", F.col("snippet.country").alias("country")).agg(
-        F.approx_count_distinct("id", rsd).cast("double").alias("channels_approx")
+        F.hll_sketch_estimate(F.hll_sketch_agg("id", lg_k)).cast("double").alias("channels_approx")
     )
 
 
