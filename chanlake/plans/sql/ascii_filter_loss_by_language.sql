@@ -1,9 +1,12 @@
 -- How the ASCII rule drops records, by declared language and country.
-WITH lines AS (
+WITH parsed AS (
     SELECT file_id, line_no, line,
-           coalesce(json_valid(line) AND json_type(line) = 'OBJECT', false) AS good
+           CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END AS good
     FROM snapshot_lines
 ),
+lines AS (
+    SELECT file_id, line_no, line, good, CASE WHEN good THEN line END AS doc FROM parsed
+),
 objects AS (
     SELECT f.file_id, f.object_key, f.arrived_at, f.layout,
            CAST(regexp_extract(f.object_key, '([0-9]{4}-[0-9]{2}-[0-9]{2})\.json$', 1) AS DATE) AS snapshot_date,
@@ -14,21 +17,21 @@ objects AS (
 ),
 flat AS (
     SELECT l.file_id,
-           json_extract_string(line, '$.query') AS query,
-           json_extract_string(line, '$.kind') AS kind,
-           json_extract_string(line, '$.etag') AS etag,
-           json_extract_string(line, '$.id') AS id,
-           json_extract_string(line, '$.snippet.title') AS title,
-           substr(json_extract_string(line, '$.snippet.description'), 1, 300) AS description,
-           json_extract_string(line, '$.snippet.publishedAt') AS publishedat,
-           json_extract_string(line, '$.snippet.country') AS country,
-           json_extract_string(line, '$.snippet.defaultLanguage') AS defaultlanguage,
-           json_extract_string(line, '$.contentDetails.relatedPlaylists.likes') AS likes,
-           json_extract_string(line, '$.contentDetails.relatedPlaylists.uploads') AS uploads,
-           json_extract_string(line, '$.statistics.viewCount') AS viewCount,
-           json_extract_string(line, '$.statistics.subscriberCount') AS subscriberCount,
-           CAST(json_extract_string(line, '$.statistics.hiddenSubscriberCount') AS BOOLEAN) AS hiddenSubscriberCount,
-           json_extract_string(line, '$.statistics.videoCount') AS videoCount
+           json_extract_string(doc, '$.query') AS query,
+           json_extract_string(doc, '$.kind') AS kind,
+           json_extract_string(doc, '$.etag') AS etag,
+           json_extract_string(doc, '$.id') AS id,
+           json_extract_string(doc, '$.snippet.title') AS title,
+           substr(json_extract_string(doc, '$.snippet.description'), 1, 300) AS description,
+           json_extract_string(doc, '$.snippet.publishedAt') AS publishedat,
+           json_extract_string(doc, '$.snippet.country') AS country,
+           json_extract_string(doc, '$.snippet.defaultLanguage') AS defaultlanguage,
+           json_extract_string(doc, '$.contentDetails.relatedPlaylists.likes') AS likes,
+           json_extract_string(doc, '$.contentDetails.relatedPlaylists.uploads') AS uploads,
+           json_extract_string(doc, '$.statistics.viewCount') AS viewCount,
+           json_extract_string(doc, '$.statistics.subscriberCount') AS subscriberCount,
+           CAST(json_extract_string(doc, '$.statistics.hiddenSubscriberCount') AS BOOLEAN) AS hiddenSubscriberCount,
+           json_extract_string(doc, '$.statistics.videoCount') AS videoCount
     FROM lines l JOIN objects o USING (file_id) WHERE o.loadable
 )
 SELECT defaultlanguage, country, count(*) AS records,

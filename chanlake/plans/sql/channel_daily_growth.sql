@@ -1,9 +1,12 @@
 -- Day-over-day change of each channel's counters across snapshot dates.
-WITH lines AS (
+WITH parsed AS (
     SELECT file_id, line_no, line,
-           coalesce(json_valid(line) AND json_type(line) = 'OBJECT', false) AS good
+           CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END AS good
     FROM snapshot_lines
 ),
+lines AS (
+    SELECT file_id, line_no, line, good, CASE WHEN good THEN line END AS doc FROM parsed
+),
 objects AS (
     SELECT f.file_id, f.object_key, f.arrived_at, f.layout,
            CAST(regexp_extract(f.object_key, '([0-9]{4}-[0-9]{2}-[0-9]{2})\.json$', 1) AS DATE) AS snapshot_date,
@@ -13,12 +16,12 @@ objects AS (
     LEFT JOIN (SELECT file_id, count(*) FILTER (WHERE NOT good) AS malformed FROM lines GROUP BY file_id) b USING (file_id)
 ),
 recs AS (
-    SELECT l.file_id, l.line_no, o.arrived_at, o.snapshot_date, json_extract_string(line, '$.id') AS id,
-           TRY_CAST(NULLIF(regexp_extract(json_extract_string(line, '$.statistics.viewCount'), '^[ \t\n\r]*([+-]?[0-9]+)[ \t\n\r]*$', 1), '') AS BIGINT) AS views,
-           TRY_CAST(NULLIF(regexp_extract(json_extract_string(line, '$.statistics.subscriberCount'), '^[ \t\n\r]*([+-]?[0-9]+)[ \t\n\r]*$', 1), '') AS BIGINT) AS subscribers,
-           TRY_CAST(NULLIF(regexp_extract(json_extract_string(line, '$.statistics.videoCount'), '^[ \t\n\r]*([+-]?[0-9]+)[ \t\n\r]*$', 1), '') AS BIGINT) AS videos
+    SELECT l.file_id, l.line_no, o.arrived_at, o.snapshot_date, json_extract_string(doc, '$.id') AS id,
+           TRY_CAST(NULLIF(regexp_extract(json_extract_string(doc, '$.statistics.viewCount'), '^[ \t\n\r]*([+-]?[0-9]+)[ \t\n\r]*$', 1), '') AS BIGINT) AS views,
+           TRY_CAST(NULLIF(regexp_extract(json_extract_string(doc, '$.statistics.subscriberCount'), '^[ \t\n\r]*([+-]?[0-9]+)[ \t\n\r]*$', 1), '') AS BIGINT) AS subscribers,
+           TRY_CAST(NULLIF(regexp_extract(json_extract_string(doc, '$.statistics.videoCount'), '^[ \t\n\r]*([+-]?[0-9]+)[ \t\n\r]*$', 1), '') AS BIGINT) AS videos
     FROM lines l JOIN objects o USING (file_id)
-    WHERE o.loadable AND json_extract_string(line, '$.id') IS NOT NULL
+    WHERE o.loadable AND json_extract_string(doc, '$.id') IS NOT NULL
 ),
 daily AS (
     SELECT * EXCLUDE (rn) FROM (

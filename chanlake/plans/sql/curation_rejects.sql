@@ -1,9 +1,12 @@
 -- Every line of a '.json' object the load does not merge, with the reason.
-WITH lines AS (
+WITH parsed AS (
     SELECT file_id, line_no, line,
-           coalesce(json_valid(line) AND json_type(line) = 'OBJECT', false) AS good
+           CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END AS good
     FROM snapshot_lines
 ),
+lines AS (
+    SELECT file_id, line_no, line, good, CASE WHEN good THEN line END AS doc FROM parsed
+),
 objects AS (
     SELECT f.file_id, f.object_key, f.arrived_at, f.layout,
            CAST(regexp_extract(f.object_key, '([0-9]{4}-[0-9]{2}-[0-9]{2})\.json$', 1) AS DATE) AS snapshot_date,
@@ -14,8 +17,8 @@ objects AS (
 ),
 l2 AS (
     SELECT l.file_id, l.line_no, l.good, o.loadable,
-           CASE WHEN l.good THEN json_extract_string(line, '$.id') END AS id,
-           CASE WHEN l.good THEN substr(json_extract_string(line, '$.snippet.description'), 1, 300) END AS cut
+           CASE WHEN l.good THEN json_extract_string(doc, '$.id') END AS id,
+           CASE WHEN l.good THEN substr(json_extract_string(doc, '$.snippet.description'), 1, 300) END AS cut
     FROM lines l JOIN objects o USING (file_id)
     WHERE ends_with(o.object_key, '.json') AND o.layout IN ('array', 'lines')
 ),

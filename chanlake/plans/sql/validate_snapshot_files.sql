@@ -1,9 +1,12 @@
 -- Per object: loadability, state and record counts.
-WITH lines AS (
+WITH parsed AS (
     SELECT file_id, line_no, line,
-           coalesce(json_valid(line) AND json_type(line) = 'OBJECT', false) AS good
+           CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END AS good
     FROM snapshot_lines
 ),
+lines AS (
+    SELECT file_id, line_no, line, good, CASE WHEN good THEN line END AS doc FROM parsed
+),
 objects AS (
     SELECT f.file_id, f.object_key, f.arrived_at, f.layout,
            CAST(regexp_extract(f.object_key, '([0-9]{4}-[0-9]{2}-[0-9]{2})\.json$', 1) AS DATE) AS snapshot_date,
@@ -13,8 +16,8 @@ objects AS (
     LEFT JOIN (SELECT file_id, count(*) FILTER (WHERE NOT good) AS malformed FROM lines GROUP BY file_id) b USING (file_id)
 ),
 rec AS (
-    SELECT file_id, good, json_extract_string(line, '$.kind') AS kind, json_extract_string(line, '$.etag') AS etag, json_extract_string(line, '$.id') AS id,
-           json_extract_string(line, '$.statistics.viewCount') AS vc, json_extract_string(line, '$.statistics.subscriberCount') AS sc, json_extract_string(line, '$.statistics.videoCount') AS nc
+    SELECT file_id, good, json_extract_string(doc, '$.kind') AS kind, json_extract_string(doc, '$.etag') AS etag, json_extract_string(doc, '$.id') AS id,
+           json_extract_string(doc, '$.statistics.viewCount') AS vc, json_extract_string(doc, '$.statistics.subscriberCount') AS sc, json_extract_string(doc, '$.statistics.videoCount') AS nc
     FROM lines
 ),
 per AS (

@@ -1,5 +1,5 @@
 """Every query with reference SQL returns the same rows as DuckDB over the same tables,
-at sf0.01 and on the odd tables (nulls, repeated rows, repeated keys)."""
+at sf0.01, at sf0.1 and on the odd tables (nulls, repeated rows, repeated keys)."""
 
 import pytest
 
@@ -14,7 +14,7 @@ for module in (collection, snapshots, tables, routing, analytics):
             JOBS[name] = getattr(module, name)
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd", "sf0.1"])
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_matches_reference_sql(spark, name, folder):
     d = sf_dir(folder)
