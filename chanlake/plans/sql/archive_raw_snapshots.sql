@@ -9,7 +9,7 @@ lines AS (
 ),
 objects AS (
     SELECT f.file_id, f.object_key, f.arrived_at, f.layout,
-           CAST(regexp_extract(f.object_key, '([0-9]{4}-[0-9]{2}-[0-9]{2})\.json$', 1) AS DATE) AS snapshot_date,
+           TRY_CAST(regexp_extract(f.object_key, '([0-9]{4}-[0-9]{2}-[0-9]{2})\.json$', 1) AS DATE) AS snapshot_date,
            f.layout IN ('array', 'lines') AND coalesce(b.malformed, 0) = 0 AS readable,
            ends_with(f.object_key, '.json') AND f.layout IN ('array', 'lines') AND coalesce(b.malformed, 0) = 0 AS loadable
     FROM snapshot_files f

@@ -1,7 +1,7 @@
 -- '.json' objects arriving at least a day after the date in their key.
 WITH f AS (
     SELECT file_id, object_key, arrived_at,
-           CAST(regexp_extract(object_key, '([0-9]{4}-[0-9]{2}-[0-9]{2})\.json$', 1) AS DATE) AS snapshot_date,
+           TRY_CAST(regexp_extract(object_key, '([0-9]{4}-[0-9]{2}-[0-9]{2})\.json$', 1) AS DATE) AS snapshot_date,
            row_number() OVER (PARTITION BY object_key ORDER BY arrived_at, file_id) > 1 AS reupload
     FROM snapshot_files WHERE ends_with(object_key, '.json')
 )

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chanlake import schemas as S
-from chanlake.functions.columns import parse_counter, utc_date
+from chanlake.functions.columns import date_in_key, parse_counter, utc_date
 from chanlake.operators.transforms import curate_channels
 from chanlake.sources.channel_table import ChannelTable
 from chanlake.sources.snapshots import exploded_records, with_object_records
@@ -182,7 +182,7 @@ def arrivals_by_day(arrivals: DataFrame) -> DataFrame:
     key = F.col("object_key")
     is_json = key.endswith(".json")
     day = utc_date("arrived_at")
-    named = F.to_date(F.regexp_extract(key, r"([0-9]{4}-[0-9]{2}-[0-9]{2})\.json$", 1))
+    named = date_in_key(key)
     rows = arrivals.select(
         F.split(key, "/").getItem(0).alias("collector"), day.alias("_day"), "byte_size",
         is_json.alias("_json"), (is_json & (named < day)).alias("_late"),
