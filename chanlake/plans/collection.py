@@ -76,7 +76,7 @@ def lookup_details(spark: SparkSession, folder: str) -> DataFrame:
 
 def limit_per_topic(spark: SparkSession, folder: str) -> DataFrame:
     """The first 50 hits of every run and topic position."""
-    return D.limit_per_topic(tb.hits(spark, folder)).select(
+    return D.limit_per_topic(tb.hits_by_topic(spark, folder)).select(
         "run_id", "topic_pos", "query", "rank", "channel_id", "searched_at"
     )
 
@@ -98,7 +98,8 @@ def _runs_with_topics(spark: SparkSession, folder: str) -> DataFrame:
 
 def discover_channels(spark: SparkSession, folder: str) -> DataFrame:
     """Status of every kept hit of every run that had topics."""
-    hits = tb.hits(spark, folder).join(_runs_with_topics(spark, folder).select("run_id"), "run_id", "left_semi")
+    hits = tb.hits_by_topic(spark, folder).join(
+        _runs_with_topics(spark, folder).select("run_id"), "run_id", "left_semi")
     return D.discover_channels(hits, tb.catalog(spark, folder)).select(
         "run_id", "topic_pos", "rank", "query", "channel_id", "etag", "status"
     )
@@ -107,7 +108,7 @@ def discover_channels(spark: SparkSession, folder: str) -> DataFrame:
 def collected_records(spark: SparkSession, folder: str) -> DataFrame:
     """Eligible records of each run with its collector and snapshot date."""
     runs = _runs_with_topics(spark, folder)
-    hits = tb.hits(spark, folder).join(runs.select("run_id"), "run_id", "left_semi")
+    hits = tb.hits_by_topic(spark, folder).join(runs.select("run_id"), "run_id", "left_semi")
     st = D.discover_channels(hits, tb.catalog(spark, folder)).filter(F.col("status") == "eligible")
     return st.join(runs, "run_id").select(
         "run_id", "collector", "snapshot_date", "topic_pos", "rank", "query", *S.RECORD_COLUMNS

@@ -39,6 +39,12 @@ def hits(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "search_hits").distinct()
 
 
+def hits_by_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """Recorded hits with exact repeats removed, hash-partitioned by run and topic
+    position: the deduplication and a later per-topic window share one shuffle."""
+    return read_table(spark, folder, "search_hits").repartition("run_id", "topic_pos").distinct()
+
+
 def catalog(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "channel_catalog")
 

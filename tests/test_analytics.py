@@ -40,8 +40,8 @@ def test_search_catalog_against_brute_force(spark):
         for rank, (_, cid) in enumerate(sorted(m)[:2], start=1):
             want.append((run, pos, q, rank, cid))
     assert got == sorted(want)
-    # The trigram equi-join path gives the same rows.
-    got2 = sorted(tuple(r) for r in search_catalog(topics, cat, k=2, broadcast_limit=0).collect())
+    # Terms sent to the matcher in chunks of two give the same rows.
+    got2 = sorted(tuple(r) for r in search_catalog(topics, cat, k=2, broadcast_limit=2).collect())
     assert got2 == got
 
 
