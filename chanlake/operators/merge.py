@@ -114,13 +114,16 @@ def compact_batches(batches: DataFrame, order: list[str], keys=S.MERGE_KEY,
 
 
 def merge_compacted(target: DataFrame, batches: DataFrame, order: list[str],
-                    keys=S.MERGE_KEY, broadcast_limit: int = 0) -> DataFrame:
+                    keys=S.MERGE_KEY, broadcast_limit: int = 0, known_rows: int | None = None) -> DataFrame:
     """The table after merging each batch in ``order``, in resolve mode, computed in
-    one pass (see :func:`compact_batches`). When ``broadcast_limit`` is positive the
-    compacted batch is counted, and broadcast if it has at most that many rows."""
+    one pass (see :func:`compact_batches`). When ``broadcast_limit`` is positive, the
+    batch's keys are broadcast if it has at most that many rows: ``known_rows`` when
+    the caller already knows the count, else the compacted batch is counted."""
     unique, nulls = compact_batches(batches, order, keys, target.columns)
     small = False
     if broadcast_limit > 0:
-        unique = unique.persist()
-        small = unique.count() <= broadcast_limit
+        if known_rows is None:
+            unique = unique.persist()
+            known_rows = unique.count()
+        small = known_rows <= broadcast_limit
     return _apply(target, unique, nulls, tuple(keys), broadcast_source=small)

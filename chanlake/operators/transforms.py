@@ -73,12 +73,14 @@ def tag_topic(records: DataFrame, query=None) -> DataFrame:
 
 
 def flatten_channels(records: DataFrame, keep: tuple[str, ...] = (),
-                     n: int = S.DESCRIPTION_LENGTH) -> DataFrame:
-    """Nested raw records -> the 15 flat table columns, in table order, with the
-    description cut to ``n`` code points. ``keep`` names extra columns to carry."""
+                     n: int = S.DESCRIPTION_LENGTH, mapping: dict[str, str] | None = None) -> DataFrame:
+    """Nested raw records -> flat columns, by default the 15 table columns in table
+    order (``mapping``: output name -> nested path), with the description cut to ``n``
+    code points. ``keep`` names extra columns to carry."""
+    mapping = mapping or S.FLAT_PATHS
     cols = [F.col(c) for c in keep]
-    for name in S.FLAT_COLUMNS:
-        c = F.col(S.FLAT_PATHS[name])
+    for name, path in mapping.items():
+        c = F.col(path)
         if name == "description":
             c = F.substring(c, 1, n)
         cols.append(c.alias(name))

@@ -204,6 +204,20 @@ def country_totals_daily(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def country_totals_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    """Per week (starting Monday, by snapshot date) and country: channels, videos and
+    views, each channel counted once per week at its latest arrived curated record of
+    that week. This is the weekly view behind comparing countries over a week of loads."""
+    rows = curated_rows(tb.files(spark, folder), tb.lines(spark, folder)).filter(F.col("id").isNotNull())
+    rows = rows.withColumn("week_start", F.date_trunc("week", date_in_key("object_key")).cast("date"))
+    kept = _latest_per(rows.drop("object_key"), ["week_start", "id"])
+    return kept.groupBy("week_start", "country").agg(
+        F.count(F.lit(1)).alias("channels"),
+        F.sum(parse_counter("videoCount")).alias("videos"),
+        F.sum(parse_counter("viewCount")).alias("views"),
+    )
+
+
 def top_channels_by_views(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The k channels with the most views in each country, at their latest record."""
     lv = latest_versions(spark, folder).withColumn("views", parse_counter("viewCount"))

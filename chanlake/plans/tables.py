@@ -136,9 +136,10 @@ def merge_upsert_strict(spark: SparkSession, folder: str) -> DataFrame:
     return t.read().withColumn("failed", F.lit(failed))
 
 
-def totals_by_country(table: DataFrame) -> DataFrame:
-    """Rows, videos and views per country over the table as loaded (every version)."""
-    return table.groupBy("country").agg(
+def totals_by_country(table: DataFrame, by: str = "country") -> DataFrame:
+    """Rows, videos and views per ``by`` value (country by default) over the table as
+    loaded, every version counted; null is a group of its own."""
+    return table.groupBy(by).agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum(parse_counter("videoCount")).alias("videos"),
         F.sum(parse_counter("viewCount")).alias("views"),

@@ -105,22 +105,29 @@ def union_batches(*frames: DataFrame) -> DataFrame:
 # Files on storage.
 
 
-def split_object_text(text: Column) -> Column:
+def split_object_text(text: Column, layout: str | None = None) -> Column:
     """Record texts of one object's content: the elements of a JSON array (an invalid
-    array yields null, so the whole object fails) or the lines of a JSON Lines text."""
+    array yields null, so the whole object fails) or the lines of a JSON Lines text.
+    ``layout`` is "array", "lines", or None to tell them apart by the first character."""
     stripped = F.regexp_replace(text, r"^[ \t\r\n]+|[ \t\r\n]+$", "")
     as_array = F.from_json(stripped, T.ArrayType(T.StringType()), {"mode": "PERMISSIVE"})
     as_lines = F.split(stripped, r"\r?\n")
+    if layout == "array":
+        return as_array
+    if layout == "lines":
+        return as_lines
+    if layout is not None:
+        raise ValueError(f"layout must be 'array', 'lines' or None, not {layout!r}")
     return F.when(stripped.startswith("["), as_array).otherwise(as_lines)
 
 
-def with_object_records(objects: DataFrame, text_col: str = "value") -> DataFrame:
+def with_object_records(objects: DataFrame, text_col: str = "value", layout: str | None = None) -> DataFrame:
     """Whole-object texts -> adds ``records`` (the record texts; empty for an empty
     object) and ``ok`` (every record is a JSON object). The check runs inside each
     object's own row, so no grouping across rows is needed."""
     text = F.col(text_col)
     blank = F.regexp_replace(text, r"^[ \t\r\n]+|[ \t\r\n]+$", "") == ""
-    records = F.when(blank, F.array().cast("array<string>")).otherwise(split_object_text(text))
+    records = F.when(blank, F.array().cast("array<string>")).otherwise(split_object_text(text, layout))
     ok = F.coalesce(records.isNotNull() & F.forall(records, lambda x: is_json_object(x)), F.lit(False))
     return objects.withColumn("records", records).withColumn("ok", ok)
 
@@ -132,12 +139,13 @@ def exploded_records(objects: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     return parse_records(good).drop("line", "good")
 
 
-def read_snapshot_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def read_snapshot_files(spark: SparkSession, paths: str | list[str], layout: str | None = None) -> DataFrame:
     """Read snapshot files with the explicit raw schema, one row per record, with the
-    file's path. Files in which any record is not a JSON object yield no rows. Each
-    file is read whole (a daily snapshot is bounded by the collector's page limits) and
-    files are parsed in parallel."""
+    file's path. ``layout`` says whether files hold one JSON array or JSON Lines; by
+    default each file's first character decides. Files in which any record is not a
+    JSON object yield no rows. Each file is read whole (a daily snapshot is bounded by
+    the collector's page limits) and files are parsed in parallel."""
     raw = spark.read.text(paths, wholetext=True).select(
         F.col("_metadata.file_path").alias("path"), "value"
     )
-    return exploded_records(with_object_records(raw), ("path",))
+    return exploded_records(with_object_records(raw, layout=layout), ("path",))

@@ -84,21 +84,23 @@ def run_upsert_stream(spark: SparkSession, inbox: str, table: ChannelTable, chec
     skipped, so a replayed batch never merges twice. Malformed objects change nothing
     and are recorded as FAILED in the outcome log beside the table.
 
-    Per batch, only a summary of its objects (path and whether it is well-formed; at
-    most ``max_files`` rows) reaches the driver to decide what to do."""
+    Per batch, only a summary of its objects (path, whether it is well-formed and its
+    record count; at most ``max_files`` rows) reaches the driver to decide what to do;
+    the record count bounds the batch before its keys are broadcast."""
     from chanlake.operators.merge import merge_compacted
 
     table.ensure()
     objs = snapshot_stream(spark, inbox, max_files)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        summary = batch.select("path", "ok").collect()
+        summary = batch.select("path", "ok", F.size("records").alias("n")).collect()
         if not summary:
             return
         paths = [r.path for r in summary]
         done = {r.object_key for r in table.ledger().filter(F.col("object_key").isin(paths))
                 .select("object_key").collect()}
         good = [r.path for r in summary if r.ok and r.path not in done]
+        rows = sum(r.n for r in summary if r.ok and r.path not in done)
         failed = [r.path for r in summary if not r.ok and r.path not in done]
         if good:
             recs = stream_records(batch.filter(F.col("path").isin(good)))
@@ -106,7 +108,7 @@ def run_upsert_stream(spark: SparkSession, inbox: str, table: ChannelTable, chec
             # A micro-batch holds at most max_files objects; its keys are counted and
             # broadcast when small, so the table is scanned rather than shuffled.
             merged = merge_compacted(table.read(), curated, ["arrived", "path"],
-                                     broadcast_limit=BROADCAST_ROWS)
+                                     broadcast_limit=BROADCAST_ROWS, known_rows=rows)
             ledger = spark.createDataFrame(
                 [(None, p, "SUCCEEDED", batch_id) for p in good],
                 "file_id long, object_key string, state string, batch long")

@@ -160,3 +160,13 @@ def test_route_and_move_files(spark):
     assert os.path.exists(os.path.join(ok_dir, "c/2026-03-01.json"))
     assert os.path.exists(os.path.join(bad_dir, "c/2026-03-02.json"))
     assert sorted(os.listdir(os.path.join(inbox, "c"))) == ["2026-03-03.json", "x.log.txt"]
+
+
+def test_explicit_layout(spark):
+    good = [rec(1), rec(2)]
+    d = inbox_with({"a.json": json.dumps(good), "l.json": "\n".join(json.dumps(r) for r in good)})
+    arrays = read_snapshot_files(spark, os.path.join(d, "a.json"), layout="array")
+    assert sorted(r.id for r in arrays.collect()) == ["C1", "C2"]
+    # Read with the wrong layout, an object is not well-formed and yields nothing.
+    assert read_snapshot_files(spark, os.path.join(d, "l.json"), layout="array").count() == 0
+    assert read_snapshot_files(spark, os.path.join(d, "l.json"), layout="lines").count() == 2

@@ -124,3 +124,17 @@ def test_snapshot_name_is_utc_and_ignores_session_zone(spark):
 def test_utc_date_of_instant(spark):
     df = spark.createDataFrame([("2026-03-01T23:59:59Z",)], "t string").select(F.to_timestamp("t").alias("t"))
     assert str(df.select(utc_date("t")).first()[0]) == "2026-03-01"
+
+
+def test_good_and_rejected_add_up(spark):
+    import os
+
+    from chanlake.operators.discovery import lookup_details, split_good_and_rejected
+    from chanlake.sources import tables as tb
+
+    d = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    hits = tb.hits(spark, d)
+    good, rejected = split_good_and_rejected(lookup_details(hits, tb.catalog(spark, d)))
+    assert good.count() + rejected.count() == hits.count()
+    assert good.filter(F.col("reason").isNotNull()).count() == 0
+    assert {r.reason for r in rejected.select("reason").distinct().collect()} <= {"missing_details", "bad_counter"}
