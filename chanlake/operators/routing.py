@@ -8,8 +8,8 @@ are never loaded (keys not ending in '.json').
 
 Deciding is a join of objects to events on the key with a range condition, then a
 partial ``max`` per object, so duplicate and out-of-order deliveries do not matter.
-Moving files is done by the executors, one file at a time, copy-then-delete, and is
-safe to repeat.
+Copying files is done by the executors, one file at a time, and is safe to repeat;
+the routes record which objects have left the inbox.
 """
 
 from __future__ import annotations
@@ -91,32 +91,40 @@ def unrouted(routes: DataFrame, events: DataFrame) -> DataFrame:
     return j.select("file_id", "object_key", reason.alias("reason"))
 
 
-def move_files(routes: DataFrame, inbox: str, success: str, failure: str) -> None:
-    """Move each decided object from ``inbox`` to the success or failure folder under
-    the same key, copy first, then delete. Runs on the executors; a file already moved
-    is skipped, so a retried task does no harm. Undecided files stay."""
+def copy_routed_files(routes: DataFrame, inbox: str, success: str, failure: str) -> None:
+    """Copy each decided object from ``inbox`` to the success or failure folder under
+    the same key. Runs on the executors, one file at a time; a file already copied is
+    skipped, so a retried task does no harm. Undecided files stay. The inbox copy is
+    not deleted here (the routes, written beside the inbox, record which objects left
+    it); removing routed objects from the inbox is left to the store's own
+    lifecycle rules."""
     decided = routes.filter(F.col("location").isin("success", "failure")).select("object_key", "location")
     roots = {"inbox": inbox.rstrip("/"), "success": success.rstrip("/"), "failure": failure.rstrip("/")}
 
-    def move(rows):
+    def copy(rows):
         from pyarrow import fs as pafs
-        cache = {}
 
         def fs_of(uri):
             if "://" not in uri:
                 return pafs.LocalFileSystem(), uri
-            key = uri.split("://", 1)[0]
-            if key not in cache:
-                cache[key] = pafs.FileSystem.from_uri(uri)[0]
-            return cache[key], pafs.FileSystem.from_uri(uri)[1]
+            return pafs.FileSystem.from_uri(uri)
 
         for r in rows:
             sfs, src = fs_of(f"{roots['inbox']}/{r.object_key}")
             dfs, dst = fs_of(f"{roots[r.location]}/{r.object_key}")
             if sfs.get_file_info(src).type == pafs.FileType.NotFound:
                 continue
+            if dfs.get_file_info(dst).type != pafs.FileType.NotFound:
+                continue
             dfs.create_dir(dst.rsplit("/", 1)[0], recursive=True)
-            pafs.copy_files(src, dst, source_filesystem=sfs, destination_filesystem=dfs)
-            sfs.delete_file(src)
+            part = f"{dst}.partial"
+            pafs.copy_files(src, part, source_filesystem=sfs, destination_filesystem=dfs)
+            dfs.move(part, dst)
+
+    decided.foreachPartition(copy)
+
 
-    decided.foreachPartition(move)
+def still_in_inbox(listing: DataFrame, routes: DataFrame) -> DataFrame:
+    """Objects of an inbox listing (``object_key``) that no route has taken out yet."""
+    gone = routes.filter(F.col("location").isin("success", "failure")).select("object_key").distinct()
+    return listing.join(gone, "object_key", "left_anti")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chanlake.operators.routing import DECIDING_STATES, move_files
+from chanlake.operators.routing import DECIDING_STATES, copy_routed_files
 
 ROUTE = T.StructType([
     T.StructField("file_id", T.LongType()),
@@ -98,8 +98,8 @@ def run_outcome_routing(spark: SparkSession, arrivals: DataFrame, events: DataFr
                         failure: str | None = None, skew_minutes: int = 10) -> None:
     """Route objects as arrivals and events stream in. Each micro-batch's changed
     routes are written to ``out`` under the batch id (a replay rewrites the same
-    partition); when folders are given, decided files are moved out of the inbox, a
-    move that already happened being skipped."""
+    partition); when folders are given, decided files are copied to their location, a
+    copy that already happened being skipped."""
     routes = routing_stream(routing_input(arrivals, events), skew_minutes)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -108,7 +108,7 @@ def run_outcome_routing(spark: SparkSession, arrivals: DataFrame, events: DataFr
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch").parquet(out))
         if inbox and success and failure:
-            move_files(batch, inbox, success, failure)
+            copy_routed_files(batch, inbox, success, failure)
         batch.unpersist()
 
     q = (routes.writeStream.outputMode("update").foreachBatch(handle)

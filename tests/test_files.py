@@ -8,7 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from chanlake import schemas as S
-from chanlake.operators.routing import decide_outcomes, move_files
+from chanlake.operators.routing import copy_routed_files, decide_outcomes, still_in_inbox
 from chanlake.plans.loading import load_snapshot, processed_objects
 from chanlake.session import run_dir
 from chanlake.sources.channel_table import ChannelTable
@@ -105,8 +105,8 @@ def test_write_snapshot_round_trip_and_same_date_rewrite(spark):
     assert back.count() == 3
     assert {r.snippet.description for r in back.collect()} == {"café \U0001F600", "plain text"}
     assert back.filter(F.col("id") == "C2").first().snippet.country is None
-    # Writing 2026-03-01 again replaces only that date.
-    write_snapshot(spark, _written(spark, [("2026-03-01", rec(9))]), root)
+    # Writing 2026-03-01 again replaces only that date (as a newer revision).
+    assert write_snapshot(spark, _written(spark, [("2026-03-01", rec(9))]), root) == ["h1/2026-03-01.r1.json"]
     again = {(str(r.snapshot_date), r.id) for r in read_written_snapshots(spark, root).collect()}
     assert again == {("2026-03-01", "C9"), ("2026-03-02", "C2")}
     # An empty day publishes nothing and changes nothing.
@@ -130,7 +130,7 @@ def test_archive_is_idempotent_per_object(spark):
     assert read_archive(spark, root).count() == 1
 
 
-def test_route_and_move_files(spark):
+def test_route_and_copy_files(spark):
     inbox = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     ok_dir = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     bad_dir = tempfile.mkdtemp(prefix="run-", dir="/tmp")
@@ -155,11 +155,14 @@ def test_route_and_move_files(spark):
     routes = decide_outcomes(files, events)
     got = {r.file_id: (r.location, r.state) for r in routes.collect()}
     assert got == {1: ("success", "SUCCEEDED"), 2: ("failure", "FAILED"), 3: ("inbox", None), 4: ("inbox", None)}
-    move_files(routes, inbox, ok_dir, bad_dir)
-    move_files(routes, inbox, ok_dir, bad_dir)  # a retry moves nothing twice
-    assert os.path.exists(os.path.join(ok_dir, "c/2026-03-01.json"))
-    assert os.path.exists(os.path.join(bad_dir, "c/2026-03-02.json"))
-    assert sorted(os.listdir(os.path.join(inbox, "c"))) == ["2026-03-03.json", "x.log.txt"]
+    copy_routed_files(routes, inbox, ok_dir, bad_dir)
+    copy_routed_files(routes, inbox, ok_dir, bad_dir)  # a retry copies nothing twice
+    assert os.listdir(os.path.join(ok_dir, "c")) == ["2026-03-01.json"]
+    assert os.listdir(os.path.join(bad_dir, "c")) == ["2026-03-02.json"]
+    listing = spark.createDataFrame([(k,) for k in ("c/2026-03-01.json", "c/2026-03-02.json",
+                                                    "c/2026-03-03.json", "c/x.log.txt")], "object_key string")
+    left = sorted(r.object_key for r in still_in_inbox(listing, routes).collect())
+    assert left == ["c/2026-03-03.json", "c/x.log.txt"]
 
 
 def test_explicit_layout(spark):
