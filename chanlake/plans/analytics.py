@@ -99,7 +99,7 @@ def predict_missing_country(spark: SparkSession, folder: str, min_support: int =
 
 def description_language_detection(spark: SparkSession, folder: str) -> DataFrame:
     """Language of each arrived record's description, beside its declared language
-    and the ASCII rule's verdict, so the load can filter by language instead."""
+    and the ASCII rule's result, so the load can filter by language instead."""
     recs = sn.read_records(tb.files(spark, folder), tb.lines(spark, folder), require_json_key=True)
     desc = F.col("snippet.description")
     det = detect_language(desc)

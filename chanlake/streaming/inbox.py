@@ -85,7 +85,7 @@ def run_upsert_stream(spark: SparkSession, inbox: str, table: ChannelTable, chec
     and are recorded as FAILED in the outcome log beside the table.
 
     Per batch, only a summary of its objects (path, whether it is well-formed and its
-    record count; at most ``max_files`` rows) reaches the driver to decide what to do;
+    record count; at most ``max_files`` rows) reaches the Spark driver to decide what to do;
     the record count bounds the batch before its keys are broadcast."""
     from chanlake.operators.merge import merge_compacted
 
