@@ -84,15 +84,28 @@ def near_duplicates(docs: DataFrame, id_col: str, text_col: str, threshold: floa
     mins = hashed.groupBy("id").agg(*[
         F.min(_permutation(a, b)(F.col("_h"))).alias(f"_m{i}") for i, (a, b) in enumerate(params)
     ])
+    # Documents with the same signature (copied texts) are banded once: candidates
+    # are pairs of distinct signatures sharing a band, plus the pairs inside each
+    # signature group, so a text copied many times is not paired once per band.
+    mins = mins.withColumn("_sig", F.xxhash64(*[F.col(f"_m{i}") for i in range(len(params))]))
+    members = mins.select("id", "_sig")
+    reps = mins.groupBy("_sig").agg(*[F.min(f"_m{i}").alias(f"_m{i}") for i in range(len(params))])
     band_keys = F.array(*[
         F.struct(F.lit(i).alias("band"),
                  F.xxhash64(*[F.col(f"_m{j}") for j in range(i * rows, (i + 1) * rows)]).alias("bucket"))
         for i in range(bands)
     ])
-    sigs = mins.select("id", F.explode(band_keys).alias("_b")).select("id", "_b.band", "_b.bucket")
-    left = sigs.select(F.col("id").alias("id_a"), "band", "bucket")
-    right = sigs.select(F.col("id").alias("id_b"), "band", "bucket")
-    cand = left.join(right, ["band", "bucket"]).filter(F.col("id_a") < F.col("id_b")).select("id_a", "id_b").distinct()
+    sigs = reps.select("_sig", F.explode(band_keys).alias("_b")).select("_sig", "_b.band", "_b.bucket")
+    left = sigs.select(F.col("_sig").alias("sig_a"), "band", "bucket")
+    right = sigs.select(F.col("_sig").alias("sig_b"), "band", "bucket")
+    sig_pairs = left.join(right, ["band", "bucket"]).filter(F.col("sig_a") < F.col("sig_b")) \
+        .select("sig_a", "sig_b").distinct()
+    sig_pairs = sig_pairs.unionByName(
+        reps.select(F.col("_sig").alias("sig_a"), F.col("_sig").alias("sig_b")))
+    ma = members.select(F.col("id").alias("id_x"), F.col("_sig").alias("sig_a"))
+    mb = members.select(F.col("id").alias("id_y"), F.col("_sig").alias("sig_b"))
+    pairs = sig_pairs.join(ma, "sig_a").join(mb, "sig_b").filter(F.col("id_x") != F.col("id_y"))
+    cand = pairs.select(F.least("id_x", "id_y").alias("id_a"), F.greatest("id_x", "id_y").alias("id_b")).distinct()
     sa = d.select(F.col("id").alias("id_a"), F.col("sh").alias("_sa"))
     sb = d.select(F.col("id").alias("id_b"), F.col("sh").alias("_sb"))
     j = cand.join(sa, "id_a").join(sb, "id_b").withColumn(

@@ -68,6 +68,8 @@ def test_near_duplicates_against_brute_force(spark):
         "E": " ".join(base + ["extra", "words"]),         # near copy of A
         "F": None,
     }
+    # Exact copies of A held by several channels: every pair among them is returned.
+    docs.update({f"G{i}": docs["A"] for i in range(6)})
     df = spark.createDataFrame(list(docs.items()), "id string, d string")
     got = {(r.id_a, r.id_b): round(r.jaccard, 9) for r in near_duplicates(df, "id", "d").collect()}
     want = {}
