@@ -15,6 +15,7 @@ from chanlake.plans.loading import curated_rows
 from chanlake.sources import snapshots as sn
 from chanlake.sources import tables as tb
 
+
 def read_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Records of every well-formed array or lines object."""
     return sn.read_snapshot(tb.files(spark, folder), tb.lines(spark, folder))

@@ -17,7 +17,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chanlake import schemas as S
 from chanlake.functions.columns import date_in_key, parse_counter, utc_date
 from chanlake.operators.transforms import curate_channels
 from chanlake.sources.channel_table import ChannelTable
