@@ -96,7 +96,7 @@ def rebuild_channel_table(spark: SparkSession, folder: str) -> DataFrame:
     return _loaded_table(spark, folder, seed=False).read()
 
 
-def resume_inbox_load(spark: SparkSession, folder: str, stop_at: str = "2026-04-15 00:00:00") -> DataFrame:
+def resume_inbox_load(spark: SparkSession, folder: str, stop_at: str = "2026-04-15T00:00:00Z") -> DataFrame:
     """A load stopped after the objects that arrived before ``stop_at``, then
     restarted: the restart reads the ledger and loads only the remaining objects."""
     t = _new_table(spark, tb.warehouse(spark, folder))
@@ -170,7 +170,7 @@ def top_country(spark: SparkSession, folder: str) -> DataFrame:
     return leading_countries(country_totals(spark, folder), 1)
 
 
-def country_leaders(spark: SparkSession, folder: str, week_end: str = "2026-03-08 00:00:00") -> DataFrame:
+def country_leaders(spark: SparkSession, folder: str, week_end: str = "2026-03-08T00:00:00Z") -> DataFrame:
     """After loading the first week of snapshots into an empty table: the leading
     country by total videos and by total views."""
     table = _loaded_table(spark, folder, seed=False, arrived_before=week_end).read()
