@@ -1,15 +1,15 @@
 """Language identification of short texts with built-in Spark expressions.
 
 Texts written mostly in a non-Latin script are identified by that script. Latin-script
-texts are scored by how many of their words are frequent function words of each
-language; the language with the most such words wins. Confidence is the winning
+texts are scored by how many distinct frequent function words of each language they
+contain; the language with the most wins. Confidence is the winning
 script's share of letters, or the winning language's share of function-word hits.
 Everything runs inside the JVM, row by row, with no Python in the plan.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Frequent function words per language (ISO 639-1 code), as plain text.
@@ -42,37 +42,38 @@ def _count(text: Column, cls: str) -> Column:
     return F.length(F.regexp_replace(text, f"[^{cls}]", ""))
 
 
-def detect_language(text: Column) -> Column:
-    """struct(language, confidence): a language code, or 'unknown' when no evidence;
-    null for a null text."""
-    letters = F.length(F.regexp_replace(text, r"[^\p{L}]", ""))
-    # Script counts matter only for texts with characters beyond ASCII.
-    wide = text.rlike(r"[^\x00-\x7F]")
-    script_counts = [(code, F.when(wide, _count(text, cls)).otherwise(F.lit(0))) for code, cls in SCRIPTS.items()]
-    best_script = F.greatest(*[F.struct(c.alias("n"), F.lit(code).alias("code")) for code, c in script_counts])
-    lowered = F.lower(text)
-    hits = []
-    for code, ws in FUNCTION_WORDS.items():
-        pattern = r"(?<!\p{L})(?:" + "|".join(ws.split()) + r")(?!\p{L})"
-        hits.append((code, F.regexp_count(lowered, F.lit(pattern))))
-    total_hits = sum((h for _, h in hits), F.lit(0))
-    best_word = F.greatest(*[F.struct(h.alias("n"), F.lit(-i).alias("order"), F.lit(code).alias("code"))
-                             for i, (code, h) in enumerate(hits)])
-    script_n = best_script.getField("n")
-    script_code = best_script.getField("code")
-    word_n = best_word.getField("n")
-    word_code = best_word.getField("code")
-    by_script = (letters > 0) & (script_n * 2 >= letters)
-    lang = (
-        F.when(text.isNull(), F.lit(None))
-        .when(by_script, script_code)
-        .when(word_n > 0, word_code)
-        .otherwise(F.lit("unknown"))
-    )
-    conf = (
-        F.when(text.isNull(), F.lit(None))
-        .when(by_script, script_n / letters)
-        .when(word_n > 0, word_n / total_hits)
-        .otherwise(F.lit(0.0))
-    )
-    return F.struct(lang.alias("language"), conf.cast("double").alias("confidence"))
+def with_language(df: DataFrame, text_col: str, language: str = "language",
+                  confidence: str = "confidence") -> DataFrame:
+    """Adds ``language`` (a code, 'unknown' when there is no evidence, null for a null
+    text) and ``confidence``. Built in stages, so the tokenization and the per-script
+    and per-language counts are each computed once per row."""
+    t = F.col(text_col)
+    s1 = df.withColumns({
+        "_words": F.regexp_extract_all(F.lower(t), F.lit(r"(\p{L}+)"), 1),
+        "_letters": F.length(F.regexp_replace(t, r"[^\p{L}]", "")),
+        # Script counts matter only for texts with characters beyond ASCII.
+        "_wide": F.coalesce(t.rlike(r"[^\x00-\x7F]"), F.lit(False)),
+    })
+    scripts = F.array(*[
+        F.struct(F.when(F.col("_wide"), _count(t, cls)).otherwise(F.lit(0)).alias("n"), F.lit(code).alias("code"))
+        for code, cls in SCRIPTS.items()
+    ])
+    words = F.array(*[
+        F.struct(F.size(F.array_intersect("_words", F.array(*[F.lit(w) for w in ws.split()]))).alias("n"),
+                 F.lit(-i).alias("order"), F.lit(code).alias("code"))
+        for i, (code, ws) in enumerate(FUNCTION_WORDS.items())
+    ])
+    s2 = s1.withColumns({"_scripts": scripts, "_hits": words})
+    s3 = s2.withColumns({
+        "_bs": F.array_max("_scripts"),
+        "_bw": F.array_max("_hits"),
+        "_total": F.aggregate("_hits", F.lit(0), lambda acc, x: acc + x["n"]),
+    })
+    by_script = (F.col("_letters") > 0) & (F.col("_bs.n") * 2 >= F.col("_letters"))
+    has_words = F.col("_bw.n") > 0
+    lang = (F.when(t.isNull(), F.lit(None)).when(by_script, F.col("_bs.code"))
+            .when(has_words, F.col("_bw.code")).otherwise(F.lit("unknown")))
+    conf = (F.when(t.isNull(), F.lit(None)).when(by_script, F.col("_bs.n") / F.col("_letters"))
+            .when(has_words, F.col("_bw.n") / F.col("_total")).otherwise(F.lit(0.0)))
+    out = s3.withColumns({language: lang, confidence: conf.cast("double")})
+    return out.drop("_words", "_letters", "_wide", "_scripts", "_hits", "_bs", "_bw", "_total")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chanlake import schemas as S
 from chanlake.functions.columns import normalize_topic
-from chanlake.functions.language import detect_language
+from chanlake.functions.language import with_language
 from chanlake.operators import similarity as sim
 from chanlake.sources import snapshots as sn
 from chanlake.sources import tables as tb
@@ -102,11 +102,12 @@ def description_language_detection(spark: SparkSession, folder: str) -> DataFram
     and the ASCII rule's result, so the load can filter by language instead."""
     recs = sn.read_records(tb.files(spark, folder), tb.lines(spark, folder), require_json_key=True)
     desc = F.col("snippet.description")
-    det = detect_language(desc)
-    return recs.select(
+    base = recs.select(
         "file_id", "line_no", "id",
         F.col("snippet.defaultLanguage").alias("declared_language"),
-        det["language"].alias("detected_language"),
-        det["confidence"].alias("confidence"),
+        desc.alias("_d"),
         F.coalesce(~desc.rlike(r"[^\x00-\x7F]"), F.lit(False)).alias("ascii_only"),
     )
+    out = with_language(base, "_d", "detected_language", "confidence")
+    return out.select("file_id", "line_no", "id", "declared_language", "detected_language",
+                      "confidence", "ascii_only")

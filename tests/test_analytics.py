@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from chanlake.functions.language import detect_language
+from chanlake.functions.language import with_language
 from chanlake.operators.discovery import search_catalog
 from chanlake.operators.similarity import connected_components, near_duplicates, word_shingles, words_of
 from chanlake.plans import analytics, snapshots
@@ -197,9 +197,10 @@ def test_language_detection(spark):
              ("最高のビデオをあなたに", "ja"),
              ("xq zzv", "unknown"), (None, None)]
     df = spark.createDataFrame(texts, "t string, want string")
-    got = df.select("want", detect_language(F.col("t")).alias("d")).collect()
+    got = with_language(df, "t").collect()
     for r in got:
-        assert (r.d.language if r.d else None) == r.want
+        assert r.language == r.want
+        assert (r.confidence is None) == (r.t is None)
 
 
 def test_core_plans_run_without_python(spark):
