@@ -77,15 +77,18 @@ def run_snapshot_reader(spark: SparkSession, inbox: str, out: str, checkpoint: s
 
 
 def run_upsert_stream(spark: SparkSession, inbox: str, table: ChannelTable, checkpoint: str,
-                      max_files: int = 1) -> None:
+                      max_files: int = 1, fold_every: int = 20) -> None:
     """Merge each arriving object into ``table`` (resolve mode), in arrival order, one
-    atomic publish per micro-batch. An object already in the table's ledger is
-    skipped, so a replayed batch never merges twice. Malformed objects change nothing
-    and are recorded as FAILED in the outcome log beside the table.
+    atomic publish per micro-batch. A micro-batch is committed as a delta version (its
+    curated rows and their load order), so it costs time in proportion to the object,
+    not to the table; every ``fold_every`` micro-batches the deltas are folded into a
+    new full version. An object already in the table's ledger is skipped, so a
+    replayed batch never merges twice. Malformed objects change nothing and are
+    recorded as FAILED in the outcome log beside the table.
 
     Per batch, only a summary of its objects (path, whether it is well-formed and its
-    record count; at most ``max_files`` rows) reaches the Spark driver to decide what to do;
-    the record count bounds the batch before its keys are broadcast."""
+    record count; at most ``max_files`` rows) reaches the Spark driver to decide what
+    to do."""
     from chanlake.operators.merge import merge_compacted
 
     table.ensure()
@@ -99,19 +102,20 @@ def run_upsert_stream(spark: SparkSession, inbox: str, table: ChannelTable, chec
         done = {r.object_key for r in table.ledger().filter(F.col("object_key").isin(paths))
                 .select("object_key").collect()}
         good = [r.path for r in summary if r.ok and r.path not in done]
-        rows = sum(r.n for r in summary if r.ok and r.path not in done)
         failed = [r.path for r in summary if not r.ok and r.path not in done]
         if good:
             recs = stream_records(batch.filter(F.col("path").isin(good)))
             curated = curate_channels(recs, keep=("arrived", "path"))
-            # A micro-batch holds at most max_files objects; its keys are counted and
-            # broadcast when small, so the table is scanned rather than shuffled.
-            merged = merge_compacted(table.read(), curated, ["arrived", "path"],
-                                     broadcast_limit=BROADCAST_ROWS, known_rows=rows)
             ledger = spark.createDataFrame(
                 [(None, p, "SUCCEEDED", batch_id) for p in good],
                 "file_id long, object_key string, state string, batch long")
-            table.publish(merged, ledger)
+            if table.deltas_since_base() + 1 < fold_every:
+                table.publish_delta(curated, ["arrived", "path"], ledger)
+            else:
+                rows = sum(r.n for r in summary if r.ok and r.path not in done)
+                merged = merge_compacted(table.read(), curated, ["arrived", "path"],
+                                         broadcast_limit=BROADCAST_ROWS, known_rows=rows)
+                table.publish(merged, ledger)
         if failed:
             rows = spark.createDataFrame([(None, p, "FAILED") for p in failed],
                                          "file_id long, object_key string, state string")

@@ -5,6 +5,7 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from chanlake import schemas as S
@@ -54,21 +55,22 @@ def expected_table(spark):
     return sorted((tuple(r) for r in table.collect()), key=repr)
 
 
-def test_upsert_stream_survives_restart_and_replay(spark):
+@pytest.mark.parametrize("fold_every", [1, 2, 20])
+def test_upsert_stream_survives_restart_and_replay(spark, fold_every):
     inbox = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     table = ChannelTable(spark, run_dir(spark, "test-stream-table"))
     ck = run_dir(spark, "test-stream-ck")
     write_objects(inbox, OBJECTS[:2], 1_700_000_000)
-    st.run_upsert_stream(spark, inbox, table, ck)
+    st.run_upsert_stream(spark, inbox, table, ck, fold_every=fold_every)
     assert sorted(r.id for r in table.read().collect()) == ["A", "B"]
     write_objects(inbox, OBJECTS[2:], 1_700_001_000)
-    st.run_upsert_stream(spark, inbox, table, ck)
+    st.run_upsert_stream(spark, inbox, table, ck, fold_every=fold_every)
     want = expected_table(spark)
     got = sorted((tuple(r) for r in table.read().collect()), key=repr)
     assert got == want
     # A second stream with a fresh checkpoint replays every object: all are in the
     # table's ledger, so nothing is merged twice (the null-key row is not added again).
-    st.run_upsert_stream(spark, inbox, table, run_dir(spark, "test-stream-ck2"))
+    st.run_upsert_stream(spark, inbox, table, run_dir(spark, "test-stream-ck2"), fold_every=fold_every)
     assert sorted((tuple(r) for r in table.read().collect()), key=repr) == want
     failed = spark.read.parquet(f"{table.root}/_stream_outcomes").select("object_key").collect()
     assert [os.path.basename(r.object_key) for r in failed] == ["o3.json"]
