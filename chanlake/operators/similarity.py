@@ -6,15 +6,17 @@ aggregations.
   by the number of distinct topics, not by the number of hits.
 * Near-duplicate descriptions use MinHash signatures on word 3-shingles, banded into
   an equi-join that proposes candidate pairs, which are then checked exactly.
-* Components use iterative minimum-label propagation over the channel-topic graph,
-  checkpointing each round so the plan does not grow, until no label changes.
+* Components link each channel with the first channel of its topics, then follow the
+  links until no label changes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chanlake.operators.components import connected
+
 
 def jaccard_top_k(pairs: DataFrame, item: str, member: str, k: int = 5) -> DataFrame:
     """For each ``item``, the ``k`` most similar other items by Jaccard similarity of
@@ -115,26 +117,15 @@ def near_duplicates(docs: DataFrame, id_col: str, text_col: str, threshold: floa
     return j.filter(F.col("jaccard") >= threshold).select("id_a", "id_b", "jaccard")
 
 
-def connected_components(spark: SparkSession, edges: DataFrame, node: str, via: str,
-                         max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, node: str, via: str) -> DataFrame:
     """Components of a bipartite graph given as (node, via) edges: nodes are joined
     when they share a ``via`` value, transitively. Returns node, component (smallest
-    node id in it) and size. Each round takes, per via value, the smallest label of
-    its nodes and hands it back to them; rounds stop when no label changes."""
-    e = edges.select(F.col(node).alias("n"), F.col(via).alias("v")).distinct().checkpoint()
-    labels = e.select("n").distinct().withColumn("label", F.col("n")).checkpoint()
-    for _ in range(max_rounds):
-        via_label = e.join(labels, "n").groupBy("v").agg(F.min("label").alias("vl"))
-        best = e.join(via_label, "v").groupBy("n").agg(F.min("vl").alias("nl"))
-        new = labels.join(best, "n", "left").select(
-            "n", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label")
-        ).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "n").filter(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if not changed:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(
-        F.col("n").alias(node), F.col("label").alias("component"), "size"
-    )
+    node id in it) and size. Each node is linked with the smallest node of its via
+    value only, so a value shared by many nodes gives one link for each."""
+    e = edges.select(node, via).distinct()
+    first = e.groupBy(via).agg(F.min(node).alias("_first"))
+    found = connected(e.join(first, via), node, "_first")
+    labels = e.select(node).distinct().join(found.withColumnRenamed("node", node), node, "left").select(
+        node, F.coalesce("component", node).alias("component"))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select(node, "component", "size")

@@ -35,7 +35,7 @@ def near_duplicate_descriptions(spark: SparkSession, folder: str) -> DataFrame:
 def channel_topic_components(spark: SparkSession, folder: str) -> DataFrame:
     """Channels grouped into communities connected through shared topics."""
     edges = _topic_channels(spark, folder)
-    comps = sim.connected_components(spark, edges, "channel_id", "topic")
+    comps = sim.connected_components(edges, "channel_id", "topic")
     # Channels found only under blank topics still form their own component.
     all_ch = tb.hits(spark, folder).filter(
         (F.col("rank") <= S.HITS_PER_TOPIC) & F.col("channel_id").isNotNull()

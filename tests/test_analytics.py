@@ -100,11 +100,17 @@ def test_near_duplicate_descriptions_on_catalog(spark):
     assert len(got & true) >= 0.95 * len(true)
 
 
+def test_components_of_a_long_chain(spark):
+    chain = spark.createDataFrame([(i, v) for i in range(300) for v in (i, i + 1)], "channel_id long, topic long")
+    got = connected_components(chain, "channel_id", "topic").collect()
+    assert len(got) == 300 and {(r.component, r.size) for r in got} == {(0, 300)}
+
+
 def test_components_against_union_find(spark):
     edges = [("c1", "t1"), ("c2", "t1"), ("c2", "t2"), ("c3", "t2"), ("c4", "t3"), ("c5", "t4"),
              ("c6", "t4"), ("c6", "t5"), ("c7", "t5"), ("c1", "t1")]
     df = spark.createDataFrame(edges, "channel_id string, topic string")
-    got = {r.channel_id: (r.component, r.size) for r in connected_components(spark, df, "channel_id", "topic").collect()}
+    got = {r.channel_id: (r.component, r.size) for r in connected_components(df, "channel_id", "topic").collect()}
     parent = {}
 
     def find(x):
