@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chanlake.session import written
+
 
 def connected(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """node and component (the smallest node reachable, itself included) for every node of
@@ -14,13 +16,13 @@ def connected(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     label, so a long chain needs a number of rounds in proportion to the logarithm of its
     length. Rounds go on until no label changes. Needs a checkpoint folder."""
     one = edges.select(F.col(a).alias("node"), F.col(b).alias("other")).filter("node <> other")
-    both = one.union(one.select("other", "node")).distinct().checkpoint()
+    both = written(one.union(one.select("other", "node")).distinct(), "links")
     labels = both.groupBy("node").agg(F.least("node", F.min("other")).alias("component"))
     while True:
         near = (both.join(labels.select(F.col("node").alias("other"), F.col("component").alias("near")), "other")
                 .groupBy("node").agg(F.min("near").alias("near")))
         step = labels.join(near, "node").select("node", F.col("component").alias("old"), F.least("component", "near").alias("via"))
         up = step.select(F.col("node").alias("via"), F.col("via").alias("component"))
-        labels = step.join(up, "via").select("node", "component", (F.col("component") != F.col("old")).alias("moved")).checkpoint()
+        labels = written(step.join(up, "via").select("node", "component", (F.col("component") != F.col("old")).alias("moved")), "labels")
         if labels.filter("moved").isEmpty():
             return labels.select("node", "component")

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: UTC for every date derived from a timestamp, adaptive
 # execution so joins against small sides become broadcasts only after their measured
@@ -53,3 +53,12 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared folder, unique to this call."""
     return f"{shared_dir(spark)}/chanlake/{purpose}/{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, purpose: str = "step") -> DataFrame:
+    """df written to the shared folder and read again. Unlike a checkpoint, the result
+    carries no constraints from the plan that made it, which in loops grow with each round
+    until planning takes longer than the work."""
+    path = run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
