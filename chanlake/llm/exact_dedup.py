@@ -15,7 +15,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-WHITE_SPACE = r"[\x20\x09-\x0D]+"
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+
+def without_white_space(text: F.Column) -> F.Column:
+    """The text without white space, null as empty."""
+    text = F.coalesce(text, F.lit(""))
+    for character in WHITE_SPACE:
+        text = F.replace(text, F.lit(character), F.lit(""))
+    return text
 
 
 def find_duplicates(docs: DataFrame, block_chars: int = 4096) -> DataFrame:
@@ -26,13 +34,12 @@ def find_duplicates(docs: DataFrame, block_chars: int = 4096) -> DataFrame:
     Of equal texts, the one with the most code points before white space was deleted
     stays, then the smallest doc_id, null last. Null, empty and blank texts are all equal.
     Rows that repeat both doc_id and text are one document. Needs a checkpoint folder."""
-    norm = F.regexp_replace(F.coalesce("text", F.lit("")), WHITE_SPACE, "")
     cut = F.regexp_extract_all("norm", F.lit(f"(?s).{{1,{block_chars}}}"), F.lit(0))
     blocks = (
-        docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("row"), norm.alias("norm"),
+        docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("row"), without_white_space(F.col("text")).alias("norm"),
                     F.coalesce(F.length("text"), F.lit(0)).alias("chars"))
         .select("row", "chars", F.sha2("norm", 256).alias("sha"),
-                F.when(F.col("norm") == "", F.array(F.lit(""))).otherwise(cut).alias("all"))
+                F.when(F.length("norm") <= block_chars, F.array("norm")).otherwise(cut).alias("all"))
         .select("row", "chars", "sha", F.size("all").alias("blocks"), F.posexplode("all").alias("place", "block"))
     )
     names = blocks.groupBy("block").agg(F.min(F.struct("row", "place")).alias("name"))
