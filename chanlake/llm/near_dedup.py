@@ -5,11 +5,12 @@ samples are grouped into bands, which similar documents share, and folded into a
 sketch: one bit per position, flipped by each sample that falls there. The number of bits
 in which two sketches differ tells how many samples differ.
 
-Documents that share a band are not paired with each other. Each is compared with one
-pivot of the band, by sketch, and stays open until some pivot is close to it. Whatever is
-similar enough to a pivot joins its cluster. By the triangle inequality of the Jaccard
-distance two linked documents then are in one cluster. Clusters are cut into tiles, in
-which sketches rule out most pairs and the full sets decide the others.
+Documents that share a band are not paired with each other. One of them, the pivot, is
+compared with the others by sketch. Whatever is at all similar joins its cluster, and what
+is close to it is done with: by the triangle inequality of the Jaccard distance its links
+have joined as well. This goes on with another pivot while documents of one band are in
+different clusters, so linked documents end in one cluster. Clusters are cut into tiles, in which sketches rule
+out most pairs and the full sets decide the others.
 
 With the default bands a pair with a similarity of exactly 0.8 shares none with a
 probability of about 10**-6.
@@ -26,10 +27,11 @@ from pyspark.sql import functions as F
 
 from chanlake.llm.words import Words, mix, windows, word_batches
 from chanlake.operators.components import connected
+from chanlake.session import written
 
 BANDS, ROWS, BITS = 45, 6, 1024
 _FACTORS = np.random.default_rng(11).integers(0, 2**31, BANDS * ROWS, np.uint32) * np.uint32(2) + np.uint32(1)
-NEAR, SETTLED = 0.2, 0.7  # similarity to a pivot, as estimated, to join its cluster and to be done
+NEAR, CLOSE = 0.2, 0.55  # estimated similarity to a pivot to join its cluster and to be done
 
 
 def shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -95,22 +97,27 @@ def cluster(different: DataFrame) -> DataFrame:
     """id and cluster for the documents of different (id, bands, sketch) that may have a
     link; linked documents are in one cluster."""
     sketch = different.select("id", "sketch")
-    rows = different.select("id", F.posexplode("bands").alias("band", "key"))
-    near = None
+    rows = different.select("id", F.explode("bands").alias("key"))
+    shared = rows.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
+    rows = rows.join(shared, "key").withColumn("cluster", F.col("id"))
+    near = clusters = None
     while True:
-        pivots = rows.groupBy("band", "key").agg(F.min("id").alias("pivot"), F.count("*").alias("n")).filter("n > 1").drop("n")
-        rows = rows.join(pivots, ["band", "key"]).filter("id <> pivot").checkpoint()
+        # The pivot is from the last cluster: a large one tends to have a small number.
+        pivots = (rows.groupBy("key").agg(F.max(F.struct("cluster", "id")).alias("pivot"), F.min("cluster").alias("first"))
+                  .filter("pivot.cluster <> first").select("key", "pivot"))
+        rows = written(rows.join(pivots, "key"), "bands")
         if rows.isEmpty():
-            break
+            return clusters if clusters is not None else different.select("id", F.col("id").alias("cluster")).limit(0)
         bits = F.aggregate(F.zip_with("sketch", "pivot_sketch", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda a, b: a + b)
-        pairs = (rows.select("id", "pivot").distinct().join(sketch, "id")
-                 .join(sketch.select(F.col("id").alias("pivot"), F.col("sketch").alias("pivot_sketch")), "pivot")
-                 .select("id", "pivot", estimate(bits).alias("alike")).filter(F.col("alike") >= NEAR).checkpoint())
+        pairs = written(rows.filter("id <> pivot.id").select("id", F.col("pivot.id").alias("pivot")).distinct().join(sketch, "id")
+                        .join(sketch.select(F.col("id").alias("pivot"), F.col("sketch").alias("pivot_sketch")), "pivot")
+                        .select("id", "pivot", estimate(bits).alias("alike")).filter(F.col("alike") >= NEAR), "pairs")
         near = pairs if near is None else near.union(pairs)
-        rows = rows.join(pairs.filter(F.col("alike") >= SETTLED).select("id", "pivot"), ["id", "pivot"], "left_anti").drop("pivot")
-    if near is None:
-        return different.select("id", F.col("id").alias("cluster")).limit(0)
-    return connected(near, "id", "pivot").select(F.col("node").alias("id"), F.col("component").alias("cluster"))
+        done = pairs.filter(F.col("alike") >= CLOSE).select("id", F.col("pivot").alias("by"))
+        clusters = connected(near, "id", "pivot").select(F.col("node").alias("id"), F.col("component").alias("cluster"))
+        rows = (rows.filter("id <> pivot.id").select("key", "id", F.col("pivot.id").alias("by"))
+                .join(done, ["id", "by"], "left_anti").drop("by").join(clusters, "id", "left")
+                .withColumn("cluster", F.coalesce("cluster", "id")))
 
 
 def _links(sets: list[np.ndarray], sketch: np.ndarray, low: np.ndarray, high: np.ndarray, percent: int) -> np.ndarray:
