@@ -53,9 +53,10 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """doc_id, start (ids of all documents before it), n_tokens and ids of every document.
     Filters on doc_id reach the files' indexes."""
     rows = spark.read.schema(SCHEMA).orc(path)
-    parts = rows.groupBy("part").agg(F.sum("n_tokens").alias("n"))  # one row per writing task
+    parts = rows.groupBy("part").agg(F.sum("n_tokens").alias("n"))
     before = parts.select("part", F.expr("sum(n) over (order by part) - n").alias("before"))
-    return rows.join(before, "part").select("doc_id", (F.col("before") + F.col("place")).alias("start"), "n_tokens", "ids")
+    # One row of two numbers per writing task: small enough to broadcast, and the ids stay where they are.
+    return rows.join(F.broadcast(before), "part").select("doc_id", (F.col("before") + F.col("place")).alias("start"), "n_tokens", "ids")
 
 
 def token_checksums(tokens: DataFrame) -> DataFrame:
