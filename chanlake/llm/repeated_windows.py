@@ -27,6 +27,8 @@ def by_doc_id_range(docs: DataFrame, chunks: int) -> DataFrame:
     null doc_ids in the last."""
     shares = [i / chunks for i in range(1, chunks)]
     bounds = sorted(set(docs.approxQuantile("doc_id", shares, min(0.01, 0.2 / chunks)))) if shares else []
+    if not bounds:
+        return docs.withColumn("chunk", F.lit(0))
     ranges = Bucketizer(splits=[-np.inf, *bounds, np.inf], inputCol="_at", outputCol="_chunk", handleInvalid="keep")
     return (ranges.transform(docs.withColumn("_at", F.col("doc_id").cast("double")))
             .withColumn("chunk", F.col("_chunk").cast("int")).drop("_at", "_chunk"))
@@ -70,7 +72,7 @@ def remove_repeated_windows(docs: DataFrame, width: int = 13, chunks: int | None
     other's words. A null text has no words. ``chunks`` defaults to four for each
     partition of the input; a chunk is worked on in memory."""
     read = docs.select("doc_id", "text")
-    chunks = chunks or 4 * read.rdd.getNumPartitions()
+    chunks = chunks or max(1, 4 * read.rdd.getNumPartitions())
     dealt = by_doc_id_range(read, chunks).repartition("chunk")
 
     def send(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
