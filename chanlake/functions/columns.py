@@ -6,9 +6,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters removed around topics and counters: spaces, tabs and line breaks.
+# Characters removed around topics: spaces, tabs and line breaks.
 _WS = r"[ \t\n\r]"
-_INTEGER = r"^[ \t\n\r]*([+-]?[0-9]+)[ \t\n\r]*$"
+_INTEGER = r"\A *([+-]?[0-9]+) *\z"
 _NON_ASCII = r"[^\x00-\x7F]"
 _DATE_IN_KEY = r"([0-9]{4}-[0-9]{2}-[0-9]{2})\.json$"
 
@@ -18,7 +18,7 @@ def col_of(c: Column | str) -> Column:
 
 
 def parse_counter(c: Column | str) -> Column:
-    """Text counter -> bigint: optional sign and ASCII digits, surrounding white space
+    """Text counter -> bigint: optional sign and ASCII digits, surrounding spaces
     ignored, signed 64-bit; anything else (including null) gives null."""
     c = col_of(c)
     digits = F.regexp_extract(c, _INTEGER, 1)

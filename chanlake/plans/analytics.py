@@ -56,26 +56,25 @@ def approx_frequent_channels(spark: SparkSession, folder: str, share: float = 0.
     return counts.filter(F.col("hits_approx") >= F.lit(share * total))
 
 
+# About one channel in five: the code points of its id add up to a multiple of 5.
+HELD_OUT = "aggregate(split(id, ''), 0, (sum, c) -> sum + ascii(c)) % 5 = 0"
+
+
 def predict_missing_country(spark: SparkSession, folder: str, min_support: int = 20,
-                            holdout_share: int = 5) -> DataFrame:
+                            holdout: str = HELD_OUT) -> DataFrame:
     """Predict the country of catalog channels that declare none.
 
     The model is the most frequent country among training channels with the same
     declared language, backed off to the overall most frequent country when a
     language has fewer than ``min_support`` training channels; confidence is that
-    country's share within the group used. Labelled channels whose id ends in A to H
-    are held out from training and predicted too, to measure accuracy. When that rule
-    leaves nothing to train on (every id ends in A to H), one labelled channel in
-    ``holdout_share`` is held out instead, chosen by a hash of its id."""
+    country's share within the group used. Labelled channels for which ``holdout`` (SQL over id)
+    is true are not trained on but predicted too, to measure accuracy."""
     cat = tb.catalog(spark, folder).select(
         "id", F.col("snippet.country").alias("country"),
         F.coalesce(F.col("snippet.defaultLanguage"), F.lit("")).alias("lang"),
     )
     labelled = F.col("country").isNotNull()
-    holdout = F.col("id").rlike("[A-H]$")
-    if not cat.filter(labelled & ~holdout).limit(1).count():
-        holdout = F.pmod(F.xxhash64("id"), F.lit(holdout_share)) == 0
-    cat = cat.withColumn("_hold", labelled & holdout)
+    cat = cat.withColumn("_hold", labelled & F.expr(holdout))
     train = cat.filter(labelled & ~F.col("_hold"))
     by_lang = train.groupBy("lang", "country").agg(F.count(F.lit(1)).alias("n"))
     w = Window.partitionBy("lang").orderBy(F.col("n").desc(), F.col("country").asc())

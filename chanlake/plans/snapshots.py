@@ -97,7 +97,7 @@ def counter_parse_audit(spark: SparkSession, folder: str) -> DataFrame:
     stacked = parsed.select(F.explode(F.array(*[
         F.struct(F.lit(f).alias("field"), F.col(f"statistics.{f}").alias("value")) for f in fields
     ])).alias("_c")).select("_c.field", "_c.value")
-    odd = stacked.filter(F.col("value").isNotNull() & ~F.col("value").rlike(r"^[0-9]+$"))
+    odd = stacked.filter(F.col("value").isNotNull() & ~F.col("value").rlike(r"\A[0-9]+\z"))
     return odd.groupBy("field", "value").agg(F.count(F.lit(1)).alias("records")).withColumn(
         "parses", parse_counter("value").isNotNull()
     ).select("field", "value", "parses", "records")

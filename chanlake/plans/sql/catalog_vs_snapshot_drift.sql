@@ -44,6 +44,6 @@ latest AS (
     ) WHERE rn = 1
 )
 SELECT c.id, c.etag AS catalog_etag, l.etag AS latest_etag, c.etag = l.etag AS same_etag,
-       TRY_CAST(NULLIF(regexp_extract(c.statistics.viewCount, '^[ \t\n\r]*([+-]?[0-9]+)[ \t\n\r]*$', 1), '') AS BIGINT) AS catalog_views, TRY_CAST(NULLIF(regexp_extract(l.viewCount, '^[ \t\n\r]*([+-]?[0-9]+)[ \t\n\r]*$', 1), '') AS BIGINT) AS latest_views,
-       TRY_CAST(NULLIF(regexp_extract(c.statistics.viewCount, '^[ \t\n\r]*([+-]?[0-9]+)[ \t\n\r]*$', 1), '') AS BIGINT) - TRY_CAST(NULLIF(regexp_extract(l.viewCount, '^[ \t\n\r]*([+-]?[0-9]+)[ \t\n\r]*$', 1), '') AS BIGINT) AS d_views
+       TRY_CAST(NULLIF(regexp_extract(c.statistics.viewCount, '^ *([+-]?[0-9]+) *$', 1), '') AS BIGINT) AS catalog_views, TRY_CAST(NULLIF(regexp_extract(l.viewCount, '^ *([+-]?[0-9]+) *$', 1), '') AS BIGINT) AS latest_views,
+       TRY_CAST(NULLIF(regexp_extract(c.statistics.viewCount, '^ *([+-]?[0-9]+) *$', 1), '') AS BIGINT) - TRY_CAST(NULLIF(regexp_extract(l.viewCount, '^ *([+-]?[0-9]+) *$', 1), '') AS BIGINT) AS d_views
 FROM channel_catalog c JOIN latest l ON l.id = c.id

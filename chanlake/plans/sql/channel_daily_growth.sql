@@ -17,9 +17,9 @@ objects AS (
 ),
 recs AS (
     SELECT l.file_id, l.line_no, o.arrived_at, o.snapshot_date, json_extract_string(doc, '$.id') AS id,
-           TRY_CAST(NULLIF(regexp_extract(json_extract_string(doc, '$.statistics.viewCount'), '^[ \t\n\r]*([+-]?[0-9]+)[ \t\n\r]*$', 1), '') AS BIGINT) AS views,
-           TRY_CAST(NULLIF(regexp_extract(json_extract_string(doc, '$.statistics.subscriberCount'), '^[ \t\n\r]*([+-]?[0-9]+)[ \t\n\r]*$', 1), '') AS BIGINT) AS subscribers,
-           TRY_CAST(NULLIF(regexp_extract(json_extract_string(doc, '$.statistics.videoCount'), '^[ \t\n\r]*([+-]?[0-9]+)[ \t\n\r]*$', 1), '') AS BIGINT) AS videos
+           TRY_CAST(NULLIF(regexp_extract(json_extract_string(doc, '$.statistics.viewCount'), '^ *([+-]?[0-9]+) *$', 1), '') AS BIGINT) AS views,
+           TRY_CAST(NULLIF(regexp_extract(json_extract_string(doc, '$.statistics.subscriberCount'), '^ *([+-]?[0-9]+) *$', 1), '') AS BIGINT) AS subscribers,
+           TRY_CAST(NULLIF(regexp_extract(json_extract_string(doc, '$.statistics.videoCount'), '^ *([+-]?[0-9]+) *$', 1), '') AS BIGINT) AS videos
     FROM lines l JOIN objects o USING (file_id)
     WHERE o.loadable AND json_extract_string(doc, '$.id') IS NOT NULL
 ),

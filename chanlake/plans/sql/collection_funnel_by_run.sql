@@ -3,9 +3,9 @@ WITH runs AS (SELECT DISTINCT run_id, topics_text FROM collector_runs),
 h AS (SELECT DISTINCT * FROM search_hits),
 c AS (
     SELECT id, statistics.viewCount AS vc, statistics.subscriberCount AS sc, statistics.videoCount AS nc,
-           TRY_CAST(NULLIF(regexp_extract(statistics.viewCount, '^[ \t\n\r]*([+-]?[0-9]+)[ \t\n\r]*$', 1), '') AS BIGINT) AS views,
-           TRY_CAST(NULLIF(regexp_extract(statistics.subscriberCount, '^[ \t\n\r]*([+-]?[0-9]+)[ \t\n\r]*$', 1), '') AS BIGINT) AS subscribers,
-           TRY_CAST(NULLIF(regexp_extract(statistics.videoCount, '^[ \t\n\r]*([+-]?[0-9]+)[ \t\n\r]*$', 1), '') AS BIGINT) AS videos
+           TRY_CAST(NULLIF(regexp_extract(statistics.viewCount, '^ *([+-]?[0-9]+) *$', 1), '') AS BIGINT) AS views,
+           TRY_CAST(NULLIF(regexp_extract(statistics.subscriberCount, '^ *([+-]?[0-9]+) *$', 1), '') AS BIGINT) AS subscribers,
+           TRY_CAST(NULLIF(regexp_extract(statistics.videoCount, '^ *([+-]?[0-9]+) *$', 1), '') AS BIGINT) AS videos
     FROM channel_catalog
 ),
 k AS (

@@ -20,6 +20,6 @@ vals AS (
     UNION ALL SELECT 'subscriberCount', json_extract_string(doc, '$.statistics.subscriberCount') FROM lines WHERE good
     UNION ALL SELECT 'videoCount', json_extract_string(doc, '$.statistics.videoCount') FROM lines WHERE good
 )
-SELECT field, value, TRY_CAST(NULLIF(regexp_extract(value, '^[ \t\n\r]*([+-]?[0-9]+)[ \t\n\r]*$', 1), '') AS BIGINT) IS NOT NULL AS parses, count(*) AS records
+SELECT field, value, TRY_CAST(NULLIF(regexp_extract(value, '^ *([+-]?[0-9]+) *$', 1), '') AS BIGINT) IS NOT NULL AS parses, count(*) AS records
 FROM vals WHERE value IS NOT NULL AND NOT regexp_matches(value, '^[0-9]+$')
 GROUP BY field, value

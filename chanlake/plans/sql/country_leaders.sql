@@ -62,7 +62,7 @@ result AS (
     SELECT query, kind, etag, id, title, description, publishedat, country, defaultlanguage, likes, uploads, viewCount, subscriberCount, hiddenSubscriberCount, videoCount FROM cur WHERE NOT (kind IS NOT NULL AND etag IS NOT NULL AND id IS NOT NULL)
 ),
 totals AS (
-    SELECT country, count(*) AS rows, sum(TRY_CAST(NULLIF(regexp_extract(videoCount, '^[ \t\n\r]*([+-]?[0-9]+)[ \t\n\r]*$', 1), '') AS BIGINT)) AS videos, sum(TRY_CAST(NULLIF(regexp_extract(viewCount, '^[ \t\n\r]*([+-]?[0-9]+)[ \t\n\r]*$', 1), '') AS BIGINT)) AS views
+    SELECT country, count(*) AS rows, sum(TRY_CAST(NULLIF(regexp_extract(videoCount, '^ *([+-]?[0-9]+) *$', 1), '') AS BIGINT)) AS videos, sum(TRY_CAST(NULLIF(regexp_extract(viewCount, '^ *([+-]?[0-9]+) *$', 1), '') AS BIGINT)) AS views
     FROM result GROUP BY country
 ),
 leaders AS (

@@ -10,9 +10,9 @@ k AS (
 j AS (
     SELECT k.run_id, k.topic_pos, k.rank, k.query, k.channel_id, c.etag, c.id IS NOT NULL AS found,
            c.statistics.viewCount AS vc, c.statistics.subscriberCount AS sc, c.statistics.videoCount AS nc,
-           TRY_CAST(NULLIF(regexp_extract(c.statistics.viewCount, '^[ \t\n\r]*([+-]?[0-9]+)[ \t\n\r]*$', 1), '') AS BIGINT) AS views,
-           TRY_CAST(NULLIF(regexp_extract(c.statistics.subscriberCount, '^[ \t\n\r]*([+-]?[0-9]+)[ \t\n\r]*$', 1), '') AS BIGINT) AS subscribers,
-           TRY_CAST(NULLIF(regexp_extract(c.statistics.videoCount, '^[ \t\n\r]*([+-]?[0-9]+)[ \t\n\r]*$', 1), '') AS BIGINT) AS videos
+           TRY_CAST(NULLIF(regexp_extract(c.statistics.viewCount, '^ *([+-]?[0-9]+) *$', 1), '') AS BIGINT) AS views,
+           TRY_CAST(NULLIF(regexp_extract(c.statistics.subscriberCount, '^ *([+-]?[0-9]+) *$', 1), '') AS BIGINT) AS subscribers,
+           TRY_CAST(NULLIF(regexp_extract(c.statistics.videoCount, '^ *([+-]?[0-9]+) *$', 1), '') AS BIGINT) AS videos
     FROM k LEFT JOIN channel_catalog AS c ON c.id = k.channel_id
 )
 SELECT run_id, topic_pos, rank, query, channel_id, etag,

@@ -26,9 +26,9 @@ per AS (
            count(*) FILTER (WHERE NOT good) AS malformed,
            count(DISTINCT id) FILTER (WHERE good) AS channels,
            count(*) FILTER (WHERE good AND (kind IS NULL OR etag IS NULL OR id IS NULL)) AS missing_key,
-           count(*) FILTER (WHERE good AND ((vc IS NOT NULL AND TRY_CAST(NULLIF(regexp_extract(vc, '^[ \t\n\r]*([+-]?[0-9]+)[ \t\n\r]*$', 1), '') AS BIGINT) IS NULL)
-                                          OR (sc IS NOT NULL AND TRY_CAST(NULLIF(regexp_extract(sc, '^[ \t\n\r]*([+-]?[0-9]+)[ \t\n\r]*$', 1), '') AS BIGINT) IS NULL)
-                                          OR (nc IS NOT NULL AND TRY_CAST(NULLIF(regexp_extract(nc, '^[ \t\n\r]*([+-]?[0-9]+)[ \t\n\r]*$', 1), '') AS BIGINT) IS NULL))) AS bad_counter
+           count(*) FILTER (WHERE good AND ((vc IS NOT NULL AND TRY_CAST(NULLIF(regexp_extract(vc, '^ *([+-]?[0-9]+) *$', 1), '') AS BIGINT) IS NULL)
+                                          OR (sc IS NOT NULL AND TRY_CAST(NULLIF(regexp_extract(sc, '^ *([+-]?[0-9]+) *$', 1), '') AS BIGINT) IS NULL)
+                                          OR (nc IS NOT NULL AND TRY_CAST(NULLIF(regexp_extract(nc, '^ *([+-]?[0-9]+) *$', 1), '') AS BIGINT) IS NULL))) AS bad_counter
     FROM rec GROUP BY file_id
 )
 SELECT f.file_id, f.object_key, f.layout, o.loadable,

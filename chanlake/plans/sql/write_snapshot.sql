@@ -12,9 +12,9 @@ k AS (
 ),
 j AS (
     SELECT k.run_id, k.query, c.kind, c.etag, c.id, c.snippet, c.contentDetails, c.statistics,
-           TRY_CAST(NULLIF(regexp_extract(c.statistics.viewCount, '^[ \t\n\r]*([+-]?[0-9]+)[ \t\n\r]*$', 1), '') AS BIGINT) AS views,
-           TRY_CAST(NULLIF(regexp_extract(c.statistics.subscriberCount, '^[ \t\n\r]*([+-]?[0-9]+)[ \t\n\r]*$', 1), '') AS BIGINT) AS subscribers,
-           TRY_CAST(NULLIF(regexp_extract(c.statistics.videoCount, '^[ \t\n\r]*([+-]?[0-9]+)[ \t\n\r]*$', 1), '') AS BIGINT) AS videos
+           TRY_CAST(NULLIF(regexp_extract(c.statistics.viewCount, '^ *([+-]?[0-9]+) *$', 1), '') AS BIGINT) AS views,
+           TRY_CAST(NULLIF(regexp_extract(c.statistics.subscriberCount, '^ *([+-]?[0-9]+) *$', 1), '') AS BIGINT) AS subscribers,
+           TRY_CAST(NULLIF(regexp_extract(c.statistics.videoCount, '^ *([+-]?[0-9]+) *$', 1), '') AS BIGINT) AS videos
     FROM k JOIN channel_catalog AS c ON c.id = k.channel_id
 )
 SELECT runs.collector, runs.snapshot_date, query, kind, etag, id, snippet, contentDetails, statistics

@@ -24,10 +24,13 @@ _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": S.CORRUPT}
 
 
 def is_json_object(line: Column | str) -> Column:
-    """True when the text is one JSON object. Spark's parser stops after the first
-    value, so the text must also end with the closing brace."""
+    """True when the text is one JSON object and nothing else. Spark's parser stops after
+    the first value, so the text must also be a single element inside an array, and hold
+    up as a whole."""
     line = F.col(line) if isinstance(line, str) else line
-    return F.coalesce(F.json_object_keys(line).isNotNull() & line.rlike(r"\}[ \t\r\n]*$"), F.lit(False))
+    single = F.json_array_length(F.concat(F.lit("["), line, F.lit(",0]"))) == 2
+    return F.coalesce(F.json_object_keys(line).isNotNull() & line.rlike(r"\}[ \t\r\n]*\z") & single
+                      & F.try_parse_json(line).isNotNull(), F.lit(False))
 
 
 def parse_records(lines: DataFrame, line_col: str = "line") -> DataFrame:

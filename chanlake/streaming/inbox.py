@@ -36,7 +36,7 @@ def snapshot_stream(spark: SparkSession, inbox: str, max_files: int = 1) -> Data
         .option("pathGlobFilter", "*.json")
         .option("maxFilesPerTrigger", max_files)
         # Objects may wait in the inbox for weeks; none may be skipped for its age.
-        .option("maxFileAge", "3650d")
+        .option("maxFileAge", "1000000d")
         .load(inbox)
     )
     objs = with_object_records(raw.select(
@@ -95,6 +95,13 @@ def run_upsert_stream(spark: SparkSession, inbox: str, table: ChannelTable, chec
     objs = snapshot_stream(spark, inbox, max_files)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # each file is read and split once
+        try:
+            merge(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
         summary = batch.select("path", "ok", F.size("records").alias("n")).collect()
         if not summary:
             return

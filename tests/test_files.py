@@ -95,6 +95,16 @@ def _written(spark, rows):
     return spark.createDataFrame(data, schema).withColumn("snapshot_date", F.to_date("snapshot_date"))
 
 
+def test_a_day_is_one_file_whatever_the_session_says(spark):
+    root = run_dir(spark, "test-snapshots")
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", 1)
+    try:
+        write_snapshot(spark, _written(spark, [("2026-03-01", rec(i)) for i in range(3)]), root)
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    assert read_written_snapshots(spark, root).count() == 3
+
+
 def test_write_snapshot_round_trip_and_same_date_rewrite(spark):
     root = run_dir(spark, "test-snapshots")
     first = [("2026-03-01", rec(1, desc="café \U0001F600")), ("2026-03-01", rec(1)),
@@ -102,11 +112,11 @@ def test_write_snapshot_round_trip_and_same_date_rewrite(spark):
     keys = write_snapshot(spark, _written(spark, first), root)
     assert keys == ["h1/2026-03-01.json", "h1/2026-03-02.json"]
     back = read_written_snapshots(spark, root)
-    assert back.count() == 3
+    assert back.count() == 3 and {r.collector for r in back.collect()} == {"h1"}
     assert {r.snippet.description for r in back.collect()} == {"café \U0001F600", "plain text"}
     assert back.filter(F.col("id") == "C2").first().snippet.country is None
     # Writing 2026-03-01 again replaces only that date (as a newer revision).
-    assert write_snapshot(spark, _written(spark, [("2026-03-01", rec(9))]), root) == ["h1/2026-03-01.r1.json"]
+    assert write_snapshot(spark, _written(spark, [("2026-03-01", rec(9))]), root) == ["h1/r1/2026-03-01.json"]
     again = {(str(r.snapshot_date), r.id) for r in read_written_snapshots(spark, root).collect()}
     assert again == {("2026-03-01", "C9"), ("2026-03-02", "C2")}
     # An empty day publishes nothing and changes nothing.

@@ -11,7 +11,7 @@ def test_parse_counter_cases(spark):
         (" 12 ", 12), ("+5", 5), ("-5", -5), ("1_001", None), ("١٢", None), ("1.5", None),
         ("1e3", None), ("12.0", None), ("", None), ("abc", None), ("9223372036854775808", None),
         ("9223372036854775807", 9223372036854775807), ("3000000000", 3000000000), (None, None),
-        ("\t7\n", 7), ("0012", 12),
+        ("\t7\n", None), ("0012", 12),
     ]
     df = spark.createDataFrame([(c,) for c, _ in cases], "v string")
     got = [r[0] for r in df.select(parse_counter("v")).collect()]
@@ -138,3 +138,16 @@ def test_good_and_rejected_add_up(spark):
     assert good.count() + rejected.count() == hits.count()
     assert good.filter(F.col("reason").isNotNull()).count() == 0
     assert {r.reason for r in rejected.select("reason").distinct().collect()} <= {"missing_details", "bad_counter"}
+
+
+def test_counters_and_records_end_where_the_text_ends(spark):
+    from chanlake.functions.columns import parse_counter
+    from chanlake.sources.snapshots import is_json_object
+
+    counters = [" 12 ", "12\u0085", "12\u2028", "12\n", "\t12", "+5"]
+    got = spark.createDataFrame([(c,) for c in counters], "c string").select(parse_counter("c")).collect()
+    assert [r[0] for r in got] == [12, None, None, None, None, 5]
+    # Deliberately broken records, made up for the test.
+    lines = ['{"a":1}', ' {"a":{"b":[1]}} ', '{"a":1}{"b":2}', '{"a":1}}', '{"a":1} junk}', '{"a":1},{"b":2}', '[1]', '{"a":', '', None]
+    got = spark.createDataFrame([(x,) for x in lines], "line string").select(is_json_object("line")).collect()
+    assert [r[0] for r in got] == [True, True] + [False] * 8
