@@ -22,7 +22,7 @@ def connected(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
         near = (both.join(labels.select(F.col("node").alias("other"), F.col("component").alias("near")), "other")
                 .groupBy("node").agg(F.min("near").alias("near")))
         step = labels.join(near, "node").select("node", F.col("component").alias("old"), F.least("component", "near").alias("via"))
-        up = step.select(F.col("node").alias("via"), F.col("via").alias("component"))
+        up = labels.select(F.col("node").alias("via"), "component")
         labels = written(step.join(up, "via").select("node", "component", (F.col("component") != F.col("old")).alias("moved")), "labels")
         if labels.filter("moved").isEmpty():
             return labels.select("node", "component")
