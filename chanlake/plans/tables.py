@@ -211,3 +211,28 @@ def archive_raw_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return read_archive(spark, f"{root}/records").select(
         "file_id", "line_no", "object_key", "snapshot_date", "arrived_at", *S.RAW_COLUMNS
     )
+
+
+def loaded_table_history(spark: SparkSession, folder: str) -> DataFrame:
+    """How the channel table grows: version 0 is the warehouse table, and each well-formed
+    object, in order of arrival, makes the next. Per version the object merged into it and
+    the table's rows, distinct keys and rows with a null in the key.
+
+    A merge adds a row for each key it sees first and for each row without a whole key, so
+    the counts follow from one pass over all objects, without making the versions. Only
+    one row per object is put in order in a single task."""
+    files, lines, old = tb.files(spark, folder), tb.lines(spark, folder), tb.warehouse(spark, folder)
+    key, whole = list(S.MERGE_KEY), F.expr(" and ".join(f"{c} is not null" for c in S.MERGE_KEY))
+    rows = curated_rows(files, lines).select("arrived_at", "file_id", *key)
+    first = (rows.filter(whole).join(old.select(*key).distinct(), key, "left_anti")
+             .groupBy(*key).agg(F.min(F.struct("arrived_at", "file_id")).alias("first"))
+             .groupBy(F.col("first.file_id").alias("file_id")).agg(F.count("*").alias("keys")))
+    partial = rows.filter(~whole).groupBy("file_id").agg(F.count("*").alias("nulls"))
+    steps = (candidate_objects(files, lines).filter("loadable").select("file_id", "object_key", "arrived_at")
+             .join(first, "file_id", "left").join(partial, "file_id", "left").fillna(0, ["keys", "nulls"])
+             .select("file_id", "object_key", "arrived_at", (F.col("keys") + F.col("nulls")).alias("rows"), "keys", "nulls"))
+    start = old.agg(F.count("*").alias("rows"), F.countDistinct(*key).alias("keys"), F.count_if(~whole).alias("nulls"))
+    order = Window.orderBy(F.col("arrived_at").asc_nulls_first(), "file_id").rowsBetween(Window.unboundedPreceding, 0)
+    return steps.unionByName(start, allowMissingColumns=True).select(
+        (F.count("*").over(order) - 1).alias("version"), "file_id", "object_key", "arrived_at", F.sum("rows").over(order).alias("rows"),
+        F.sum("keys").over(order).alias("distinct_keys"), F.sum("nulls").over(order).alias("null_key_rows"))

@@ -197,3 +197,17 @@ def test_run_dirs_are_unique(spark):
     a, b = run_dir(spark, "x"), run_dir(spark, "x")
     assert a != b and os.path.basename(a) != os.path.basename(b)
     assert uuid.UUID(os.path.basename(a))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_table_history_ends_in_the_loaded_table(spark, folder):
+    from chanlake.plans import tables
+
+    d = sf_dir(folder)
+    rows = sorted(tables.loaded_table_history(spark, d).collect())
+    assert [r.version for r in rows] == list(range(len(rows))) and rows[0].file_id is None
+    counts = [(r.rows, r.distinct_keys, r.null_key_rows) for r in rows]
+    assert all(a <= b for one, next_ in zip(counts, counts[1:]) for a, b in zip(one, next_))
+    table = tables.load_inbox_batch(spark, d).select("kind", "etag", "id").collect()
+    whole = [tuple(r) for r in table if None not in tuple(r)]
+    assert counts[-1] == (len(table), len(set(whole)), len(table) - len(whole))
