@@ -12,17 +12,22 @@ def connected(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """node and component (the smallest node reachable, itself included) for every node of
     an edge between two different, non-null nodes; direction and repeats don't matter.
 
-    Each round a node takes the least label among its neighbours, then its label's own
-    label, so a long chain needs a number of rounds in proportion to the logarithm of its
-    length. Rounds go on until no label changes. Needs a checkpoint folder."""
-    one = edges.select(F.col(a).alias("node"), F.col(b).alias("other")).filter("node <> other")
-    both = written(one.union(one.select("other", "node")).distinct(), "links")
-    labels = both.groupBy("node").agg(F.least("node", F.min("other")).alias("component"))
-    while True:
-        near = (both.join(labels.select(F.col("node").alias("other"), F.col("component").alias("near")), "other")
-                .groupBy("node").agg(F.min("near").alias("near")))
-        step = labels.join(near, "node").select("node", F.col("component").alias("old"), F.least("component", "near").alias("via"))
-        up = labels.select(F.col("node").alias("via"), "component")
-        labels = written(step.join(up, "via").select("node", "component", (F.col("component") != F.col("old")).alias("moved")), "labels")
-        if labels.filter("moved").isEmpty():
-            return labels.select("node", "component")
+    Each round merges every node into its least neighbour, if that is smaller, and then
+    into the node that this one is merged into. Only edges between different merged nodes
+    go on to the next round, so later rounds have ever less to do. Rounds go on until no
+    edge is left. Needs a checkpoint folder."""
+    def between(pairs: DataFrame, a: str, b: str) -> DataFrame:
+        return written(pairs.filter(F.col(a) != F.col(b)).select(F.least(a, b).alias("low"), F.greatest(a, b).alias("high")).distinct(), "links")
+
+    links, rounds = between(edges, a, b), []
+    while not rounds or not links.isEmpty():
+        ends = links.select(F.col("low").alias("node"), F.col("low").alias("least")).union(links.select("high", "low")).union(links.select("low", "high"))
+        into = ends.groupBy("node").agg(F.min("least").alias("via"))
+        merged = written(into.join(into.select(F.col("node").alias("via"), F.col("via").alias("component")), "via").select("node", "component"), "merged")
+        rounds.append(merged)
+        links = between(links.join(merged.toDF("low", "a"), "low").join(merged.toDF("high", "b"), "high"), "a", "b")
+    found = rounds.pop()
+    while rounds:
+        later = found.toDF("component", "last")
+        found = rounds.pop().join(later, "component", "left").select("node", F.coalesce("last", "component").alias("component"))
+    return written(found, "components")
