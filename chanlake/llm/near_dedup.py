@@ -100,24 +100,25 @@ def cluster(different: DataFrame) -> DataFrame:
     rows = different.select("id", F.explode("bands").alias("key"))
     shared = rows.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
     rows = rows.join(shared, "key").withColumn("cluster", F.col("id"))
-    near = clusters = None
+    clusters = different.select("id", F.col("id").alias("cluster")).limit(0)
     while True:
         # The pivot is from the last cluster: a large one tends to have a small number.
         pivots = (rows.groupBy("key").agg(F.max(F.struct("cluster", "id")).alias("pivot"), F.min("cluster").alias("first"))
                   .filter("pivot.cluster <> first").select("key", "pivot"))
-        rows = written(rows.join(pivots, "key"), "bands")
+        rows = written(rows.join(pivots, "key").filter("id <> pivot.id"), "bands")
         if rows.isEmpty():
-            return clusters if clusters is not None else different.select("id", F.col("id").alias("cluster")).limit(0)
+            return clusters
         bits = F.aggregate(F.zip_with("sketch", "pivot_sketch", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda a, b: a + b)
-        pairs = written(rows.filter("id <> pivot.id").select("id", F.col("pivot.id").alias("pivot")).distinct().join(sketch, "id")
-                        .join(sketch.select(F.col("id").alias("pivot"), F.col("sketch").alias("pivot_sketch")), "pivot")
-                        .select("id", "pivot", estimate(bits).alias("alike")).filter(F.col("alike") >= NEAR), "pairs")
-        near = pairs if near is None else near.union(pairs)
-        done = pairs.filter(F.col("alike") >= CLOSE).select("id", F.col("pivot").alias("by"))
-        clusters = connected(near, "id", "pivot").select(F.col("node").alias("id"), F.col("component").alias("cluster"))
-        rows = (rows.filter("id <> pivot.id").select("key", "id", F.col("pivot.id").alias("by"))
-                .join(done, ["id", "by"], "left_anti").drop("by").join(clusters, "id", "left")
-                .withColumn("cluster", F.coalesce("cluster", "id")))
+        pairs = written(rows.select("id", "cluster", F.col("pivot.id").alias("by"), F.col("pivot.cluster").alias("by_cluster")).distinct().join(sketch, "id")
+                        .join(sketch.select(F.col("id").alias("by"), F.col("sketch").alias("pivot_sketch")), "by")
+                        .select("id", "cluster", "by", "by_cluster", estimate(bits).alias("alike")).filter(F.col("alike") >= NEAR), "pairs")
+        merged = connected(pairs, "cluster", "by_cluster").toDF("cluster", "into")
+        moved = F.coalesce("into", "cluster").alias("cluster")
+        alone = merged.join(clusters.select(F.col("id").alias("cluster")), "cluster", "left_anti")
+        clusters = written(clusters.join(merged, "cluster", "left").select("id", moved).union(alone), "clusters")
+        done = pairs.filter(F.col("alike") >= CLOSE).select("id", "by")
+        rows = (rows.select("key", "id", "cluster", F.col("pivot.id").alias("by")).join(done, ["id", "by"], "left_anti")
+                .join(merged, "cluster", "left").select("key", "id", moved))
 
 
 def _links(sets: list[np.ndarray], sketch: np.ndarray, low: np.ndarray, high: np.ndarray, percent: int) -> np.ndarray:
@@ -158,7 +159,7 @@ def link_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     different = described.groupBy("size", "set").agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
     members = described.select("doc_id", "size", "set").join(different.select("size", "set", "id"), ["size", "set"]).drop("set").checkpoint()
 
-    clusters = cluster(different.drop("size", "set").checkpoint()).checkpoint()
+    clusters = cluster(different.drop("size", "set").checkpoint())
     tiles = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / tile_docs).cast("int").alias("tiles"))
     groups = clusters.count() // tile_docs + 1  # small clusters are worked on together
     small = F.col("tiles") == 1
