@@ -25,6 +25,12 @@ def parse_counter(c: Column | str) -> Column:
     return F.when(c.rlike(_INTEGER), digits.try_cast("bigint"))
 
 
+def total(c: Column | str) -> Column:
+    """Sum of a text counter over a group, exact whatever its size on the way; null when
+    the total itself is no signed 64-bit number."""
+    return F.sum(parse_counter(c).cast("decimal(20,0)")).try_cast("bigint")
+
+
 def is_bad_counter(c: Column | str) -> Column:
     """True when the counter is present but does not parse; false for null."""
     c = col_of(c)

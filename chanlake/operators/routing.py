@@ -125,6 +125,7 @@ def copy_routed_files(routes: DataFrame, inbox: str, success: str, failure: str)
 
 
 def still_in_inbox(listing: DataFrame, routes: DataFrame) -> DataFrame:
-    """Objects of an inbox listing (``object_key``) that no route has taken out yet."""
-    gone = routes.filter(F.col("location").isin("success", "failure")).select("object_key").distinct()
-    return listing.join(gone, "object_key", "left_anti")
+    """Uploads of an inbox listing (``file_id``) that no route has taken out yet. An upload
+    waits even when an earlier one under the same key is gone."""
+    gone = routes.filter(F.col("location").isin("success", "failure")).select("file_id")
+    return listing.join(gone, "file_id", "left_anti")

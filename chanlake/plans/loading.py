@@ -20,6 +20,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chanlake.functions.columns import is_json_key
 from chanlake.operators.merge import merge_compacted, merge_upsert
 from chanlake.operators.transforms import curate_channels
 from chanlake.sources.channel_table import ChannelTable, stage_batch
@@ -59,12 +60,14 @@ def candidate_objects(files: DataFrame, lines: DataFrame) -> DataFrame:
 def load_objects(spark: SparkSession, table: ChannelTable, files: DataFrame, lines: DataFrame,
                  staging_root: str, mode: str = "compacted", run_id: str | None = None) -> DataFrame:
     """Load every arrived '.json' object of ``files`` (its records in ``lines``) into
-    ``table`` in arrival order, skipping objects already recorded. Returns the ledger
+    ``table`` in arrival order, skipping objects already recorded: only the lines of new
+    objects are parsed. Returns the ledger
     rows of this run: file_id, object_key, state."""
     table.ensure()
     run_id = run_id or uuid.uuid4().hex
     batch = (table.current_version() or 0) + 1
-    todo = candidate_objects(files, lines).join(processed_objects(table), "file_id", "left_anti")
+    new = files.filter(is_json_key("object_key")).join(processed_objects(table), "file_id", "left_anti")
+    todo = candidate_objects(new, lines.join(new.select("file_id"), "file_id", "left_semi"))
     todo = todo.select("file_id", "object_key", "arrived_at", "loadable").checkpoint()
     good = todo.filter("loadable")
     failed = todo.filter(~F.col("loadable"))

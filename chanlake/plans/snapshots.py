@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from chanlake import schemas as S
 from chanlake.functions.columns import (
-    date_in_key, eligible, first_non_ascii_pos, is_ascii, parse_counter, utc_date,
+    date_in_key, eligible, first_non_ascii_pos, is_ascii, parse_counter, total, utc_date,
 )
 from chanlake.operators import transforms as T
 from chanlake.plans.loading import curated_rows
@@ -183,8 +183,8 @@ def channel_version_history(spark: SparkSession, folder: str) -> DataFrame:
 def _country_sums(df: DataFrame, count_name: str) -> DataFrame:
     return df.groupBy("country").agg(
         F.count(F.lit(1)).alias(count_name),
-        F.sum(parse_counter("videoCount")).alias("videos"),
-        F.sum(parse_counter("viewCount")).alias("views"),
+        total("videoCount").alias("videos"),
+        total("viewCount").alias("views"),
     )
 
 
@@ -200,8 +200,8 @@ def country_totals_daily(spark: SparkSession, folder: str) -> DataFrame:
     kept = _latest_per(rows, ["snapshot_date", "id"])
     return kept.groupBy("snapshot_date", "country").agg(
         F.count(F.lit(1)).alias("channels"),
-        F.sum(parse_counter("videoCount")).alias("videos"),
-        F.sum(parse_counter("viewCount")).alias("views"),
+        total("videoCount").alias("videos"),
+        total("viewCount").alias("views"),
     )
 
 
@@ -214,8 +214,8 @@ def country_totals_weekly(spark: SparkSession, folder: str) -> DataFrame:
     kept = _latest_per(rows.drop("object_key"), ["week_start", "id"])
     return kept.groupBy("week_start", "country").agg(
         F.count(F.lit(1)).alias("channels"),
-        F.sum(parse_counter("videoCount")).alias("videos"),
-        F.sum(parse_counter("viewCount")).alias("views"),
+        total("videoCount").alias("videos"),
+        total("viewCount").alias("views"),
     )
 
 

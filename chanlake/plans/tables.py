@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chanlake import schemas as S
-from chanlake.functions.columns import parse_counter
+from chanlake.functions.columns import total
 from chanlake.operators.merge import MergeCardinalityError, merge_upsert as merge_op
 from chanlake.plans.loading import ARRIVAL, candidate_objects, curated_rows, load_object, load_objects
 from chanlake.session import run_dir
@@ -109,9 +109,9 @@ def resume_inbox_load(spark: SparkSession, folder: str, stop_at: str = "2026-04-
 
 
 def _merge_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    obj = _first_object(spark, folder, with_rows=True)
+    obj = _first_object(spark, folder, with_rows=True).checkpoint()
     files, lines = tb.files(spark, folder), tb.lines(spark, folder)
-    src = curated_rows(files.join(obj.select("file_id"), "file_id", "left_semi"), lines)
+    src = curated_rows(*(t.join(obj.select("file_id"), "file_id", "left_semi") for t in (files, lines)))
     return tb.warehouse(spark, folder), src.select(*S.FLAT_COLUMNS)
 
 
@@ -141,8 +141,8 @@ def totals_by_country(table: DataFrame, by: str = "country") -> DataFrame:
     loaded, every version counted; null is a group of its own."""
     return table.groupBy(by).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.sum(parse_counter("videoCount")).alias("videos"),
-        F.sum(parse_counter("viewCount")).alias("views"),
+        total("videoCount").alias("videos"),
+        total("viewCount").alias("views"),
     )
 
 

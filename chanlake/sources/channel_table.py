@@ -40,8 +40,6 @@ _MARKER = "_COMMITTED"
 _DELTA_MARKER = "_COMMITTED_DELTA"
 # Order columns of delta rows: version, then the load order inside the version.
 DELTA_ORDER = ["_v", "_a", "_p"]
-# Target size of one data file of a published version.
-FILE_BYTES = 128 * 1024 * 1024
 
 
 class ChannelTable:
@@ -130,15 +128,10 @@ class ChannelTable:
         ledger = self.ledger(cur)
         if new_ledger is not None:
             ledger = ledger.unionByName(new_ledger.select(*LEDGER.names))
-        # Without this the number of files would grow with every merge (a merge's
-        # output partitions add up those of its inputs); the previous version's size
-        # sets the file count, so parallelism follows the table's size.
-        files = max(1, -(-self._bytes(self._base_and_deltas(cur)[0]) // FILE_BYTES) + 1) if cur else None
-        out = data.select(*self.schema.names)
-        if files is not None:
-            out = out.coalesce(files)
-        out.write.mode("errorifexists").parquet(f"{d}/data")
-        ledger.coalesce(1).write.mode("errorifexists").parquet(f"{d}/ledger")
+        # A merge's output partitions add up those of its inputs; rebalancing gives files of
+        # about the advisory partition size, however many rows this version has.
+        data.select(*self.schema.names).hint("rebalance").write.mode("errorifexists").parquet(f"{d}/data")
+        ledger.hint("rebalance").write.mode("errorifexists").parquet(f"{d}/ledger")
         fs, marker = self._fs_path(f"{d}/{_MARKER}")
         fs.create(marker, False).close()
         self._known = nxt
@@ -158,16 +151,12 @@ class ChannelTable:
         (rows.select(*self.schema.names, F.lit(nxt).cast("long").alias("_v"),
                      F.col(a).alias("_a"), F.col(p).cast("string").alias("_p"))
              .write.mode("errorifexists").parquet(f"{d}/delta"))
-        ledger.coalesce(1).write.mode("errorifexists").parquet(f"{d}/ledger")
+        ledger.hint("rebalance").write.mode("errorifexists").parquet(f"{d}/ledger")
         fs, marker = self._fs_path(f"{d}/{_DELTA_MARKER}")
         fs.create(marker, False).close()
         self._known = nxt
         return nxt
 
-    def _bytes(self, version: int) -> int:
-        fs, p = self._fs_path(f"{self._dir(version)}/data")
-        return int(fs.getContentSummary(p).getLength())
-
     def ensure(self) -> bool:
         """Create the table empty if it has no version; keep it as it is otherwise.
         Returns True when it was created."""

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chanlake.functions.columns import date_in_key, parse_counter, utc_date
+from chanlake.functions.columns import date_in_key, total, utc_date
 from chanlake.operators.transforms import curate_channels
 from chanlake.sources.channel_table import ChannelTable
 from chanlake.sources.snapshots import exploded_records, with_object_records
@@ -139,8 +139,8 @@ def country_totals_stream(objects: DataFrame) -> DataFrame:
     cur = curate_channels(stream_records(objects))
     return cur.groupBy("country").agg(
         F.count(F.lit(1)).alias("records"),
-        F.sum(parse_counter("videoCount")).alias("videos"),
-        F.sum(parse_counter("viewCount")).alias("views"),
+        total("videoCount").alias("videos"),
+        total("viewCount").alias("views"),
     )
 
 

@@ -150,7 +150,8 @@ def test_route_and_copy_files(spark):
             fh.write("[]")
     files = spark.createDataFrame(
         [(1, "c/2026-03-01.json", "2026-03-01 10:00:00"), (2, "c/2026-03-02.json", "2026-03-02 10:00:00"),
-         (3, "c/2026-03-03.json", "2026-03-03 10:00:00"), (4, "c/x.log.txt", "2026-03-03 10:00:00")],
+         (3, "c/2026-03-03.json", "2026-03-03 10:00:00"), (4, "c/x.log.txt", "2026-03-03 10:00:00"),
+         (5, "c/2026-03-01.json", "2026-03-04 10:00:00")],
         "file_id long, object_key string, arrived_at string").withColumn("arrived_at", F.to_timestamp("arrived_at"))
     # Duplicate, out-of-order and skewed deliveries; an unknown state; a late FAILED.
     events = spark.createDataFrame(
@@ -164,15 +165,12 @@ def test_route_and_copy_files(spark):
     ).withColumn("event_time", F.to_timestamp("event_time")).withColumn("job_run_id", F.lit("jr"))
     routes = decide_outcomes(files, events)
     got = {r.file_id: (r.location, r.state) for r in routes.collect()}
-    assert got == {1: ("success", "SUCCEEDED"), 2: ("failure", "FAILED"), 3: ("inbox", None), 4: ("inbox", None)}
+    assert got == {1: ("success", "SUCCEEDED"), 2: ("failure", "FAILED"), 3: ("inbox", None), 4: ("inbox", None), 5: ("inbox", None)}
     copy_routed_files(routes, inbox, ok_dir, bad_dir)
     copy_routed_files(routes, inbox, ok_dir, bad_dir)  # a retry copies nothing twice
     assert os.listdir(os.path.join(ok_dir, "c")) == ["2026-03-01.json"]
     assert os.listdir(os.path.join(bad_dir, "c")) == ["2026-03-02.json"]
-    listing = spark.createDataFrame([(k,) for k in ("c/2026-03-01.json", "c/2026-03-02.json",
-                                                    "c/2026-03-03.json", "c/x.log.txt")], "object_key string")
-    left = sorted(r.object_key for r in still_in_inbox(listing, routes).collect())
-    assert left == ["c/2026-03-03.json", "c/x.log.txt"]
+    assert sorted(r.file_id for r in still_in_inbox(files, routes).collect()) == [3, 4, 5]
 
 
 def test_explicit_layout(spark):

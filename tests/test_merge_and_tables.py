@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from chanlake import schemas as S
 from chanlake.operators.merge import MergeCardinalityError, merge_compacted, merge_upsert
 from chanlake.plans.loading import load_objects
+from chanlake.plans.tables import totals_by_country
 from chanlake.session import run_dir
 from chanlake.sources import tables as tb
 from chanlake.sources.channel_table import ChannelTable, StagedBatch, ensure_table
@@ -108,21 +109,37 @@ def test_table_versions_and_failed_publish(spark):
     assert keyset(fresh.read()) == [("e1", "A", "q", "US")]
 
 
-def test_staging_is_dropped_after_failure(spark):
-    staging = run_dir(spark, "test-staging")
-    s = StagedBatch(spark, staging, "run-1").write(flat(spark, [("e1", "A", "q", "US")]))
-    assert s.exists()
-    assert s.read().count() == 1
-    try:
-        raise RuntimeError("merge failed")
-    except RuntimeError:
-        s.drop()
+def test_staging_is_replaced_under_the_same_run_id(spark):
+    s = StagedBatch(spark, run_dir(spark, "test-staging"), "run").write(flat(spark, [("e1", "A", "q", "US")]))
+    s.write(flat(spark, [("e1", "B", "q", "US"), ("e1", "C", "q", "US")]))
+    assert s.read().count() == 2
+    s.drop()
     assert not s.exists()
-    # Staging again under the same run id replaces the earlier content.
-    s2 = StagedBatch(spark, staging, "run-2").write(flat(spark, [("e1", "A", "q", "US")]))
-    s2.write(flat(spark, [("e1", "B", "q", "US"), ("e1", "C", "q", "US")]))
-    assert s2.read().count() == 2
-    s2.drop()
+
+
+def test_a_load_that_fails_after_staging_leaves_nothing(spark, monkeypatch):
+    d = sf_dir("sf0.001")
+    t, staging = ensure_table(spark, run_dir(spark, "test-failing")), run_dir(spark, "test-staging")
+    staged = []
+
+    def fail(merged, ledger):
+        staged.append(StagedBatch(spark, staging, "run").exists())
+        raise OSError("the store is away")
+    with monkeypatch.context() as m:
+        m.setattr(t, "publish", fail)
+        with pytest.raises(OSError):
+            load_objects(spark, t, tb.files(spark, d), tb.lines(spark, d), staging, run_id="run")
+    assert staged == [True] and not StagedBatch(spark, staging, "run").exists()
+    assert t.read().isEmpty() and t.ledger().isEmpty()
+
+
+def test_totals_by_country(spark):
+    most = str(2**63 - 1)
+    rows = [("US", "2", "10"), ("US", "+3", "x"), (None, None, "7"), ("IN", "1", most), ("IN", "1", most),
+            ("FR", "1", most), ("FR", "1", "1"), ("FR", "1", "-1")]
+    got = totals_by_country(spark.createDataFrame(rows, "country string, videoCount string, viewCount string"))
+    assert {tuple(r) for r in got.collect()} == {
+        ("US", 2, 5, 10), (None, 1, None, 7), ("IN", 2, 2, None), ("FR", 3, 3, 2**63 - 1)}
 
 
 def test_per_object_and_compacted_loads_agree(spark):
