@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -55,9 +56,11 @@ def encoded(encoder: PieceEncoder, texts: pa.Array, max_chars: int = 2_000_000)
         at = to
 
 
+@lru_cache(maxsize=1)
 def library_encoder(path: str, limit: int = 1_000_000) -> PieceEncoder:
     """Encoder with the byte-level tokenizer file at ``path``, without added special
-    tokens, truncation or padding.
+    tokens, truncation or padding. A Python worker keeps it, with the pieces it knows, for
+    its next task.
 
     Pieces go to the library joined, as one text: each begins with the space at which the
     library splits as well. The ids are dealt back to the pieces by their bytes."""
