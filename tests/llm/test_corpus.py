@@ -80,6 +80,18 @@ def test_repeated_windows(docs):
         assert {at for s in got[i].removed for at in range(s.start, s.end)} == gone
 
 
+def passages(docs):
+    """The words of each document that find_repeated_passages reports."""
+    words = {r.doc_id: WORD.findall(r.text or "") for r in docs.collect()}
+    found = {i: set() for i in words}
+    for r in repeated_passages.find_repeated_passages(docs).collect():
+        assert (r.of_doc_id, r.of_start) < (r.doc_id, r.start)
+        assert words[r.doc_id][r.start:r.start + 50] == words[r.of_doc_id][r.of_start:r.of_start + 50]
+        assert not found[r.doc_id] & set(range(r.start, r.end))
+        found[r.doc_id].update(range(r.start, r.end))
+    return words, found
+
+
 def test_repeated_passages(docs):
     words = [WORD.findall(t or "") for t in texts()]
     found = [set() for _ in words]
@@ -96,6 +108,16 @@ def test_repeated_passages(docs):
     assert sum(map(len, found)) > 5000
 
 
+def test_shorter_passages_are_not_reported(spark):
+    rng = random.Random(2)
+    make = lambda n: [str(rng.random()) for _ in range(n)]
+    rows = []
+    for i in range(40):
+        shared = make(49 if i % 2 else 45)
+        rows += [(2 * i + k, " ".join(make(30) + shared + make(30))) for k in (0, 1)]
+    assert not any(passages(spark.createDataFrame(rows, "doc_id long, text string"))[1].values())
+
+
 def test_near_duplicates(docs):
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     words = [WORD.findall((t or "").translate(lower)) for t in texts()]
