@@ -93,19 +93,16 @@ def passages(docs):
 
 
 def test_repeated_passages(docs):
-    words = [WORD.findall(t or "") for t in texts()]
-    found = [set() for _ in words]
-    for r in repeated_passages.find_repeated_passages(docs).collect():
-        assert words[r.doc_id][r.start:r.start + 35] == words[r.of_doc_id][r.of_start:r.of_start + 35]
-        found[r.doc_id].update(range(r.start, r.end))
-    seen = set()
-    for own, got in zip(words, found):
-        for at in range(len(own) - 49):
-            key = tuple(own[at:at + 50])
-            if key in seen:  # edges may fall short where the neighbour agrees less far
-                assert len(got & set(range(at, at + 50))) > 50 - 16
+    words, found = passages(docs)
+    seen, want = set(), {i: set() for i in words}
+    for i in sorted(words):
+        for at in range(len(words[i]) - 49):
+            key = tuple(words[i][at:at + 50])
+            if key in seen:
+                want[i].update(range(at, at + 50))
             seen.add(key)
-    assert sum(map(len, found)) > 5000
+    assert found == want
+    assert sum(map(len, found.values())) > 5000
 
 
 def test_shorter_passages_are_not_reported(spark):
