@@ -16,8 +16,11 @@ from chanlake.sources.tables import read_table
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a letter and those whose language is ambiguous. The
-    languages are those of the documents that name theirs."""
+    languages are those of the documents that name theirs; if none does, every document
+    with a letter stays."""
     model = language_id.fit_languages(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     rows = docs.select("text", F.struct(*docs.columns).alias("row"))
     return language_id.identify_languages(rows, model).filter(
         (F.col("lang_pred") != language_id.UNKNOWN) & ~F.col("ambiguous")).select("row.*")

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from chanlake.llm import (bpe_trie, chat_format, exact_dedup, language_id, near_dedup, repeated_passages, repeated_windows,
                           source_mix, token_files, vector_dedup)
 
@@ -225,3 +226,9 @@ def test_empty_tables_and_repeated_rows(docs, copies):
     assert chat_format.digest_chats(turns).count() == 3 * (copies > 0)
     vectors = rows.select(F.col("doc_id").alias("vec_id"), F.array(F.lit(1.0), F.col("doc_id").cast("double")).alias("embedding"))
     assert vector_dedup.link_vectors(vectors).count() == 3 * copies
+
+
+def test_documents_stay_if_none_names_its_language(spark):
+    rows = [(1, "some words", None), (2, "é", None), (3, "12 !?", None), (4, "", None), (5, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(map(tuple, corpus_pipeline.keep_known_languages(spark, docs, "").collect())) == rows[:2]
