@@ -27,10 +27,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one of all documents that are equal but for white space."""
+    """Keep one of all documents that are equal but for white space, and one of all rows
+    that repeat both doc_id and text."""
     copies = exact_dedup.find_duplicates(docs).filter("not kept").select(
         F.struct("doc_id", "text_hash").alias("copy"))
-    return docs.join(copies, F.struct(docs["doc_id"], F.xxhash64(docs["text"])) == copies["copy"], "left_anti")
+    return docs.join(copies, F.struct(docs["doc_id"], F.xxhash64(docs["text"])) == copies["copy"], "left_anti").dropDuplicates(["doc_id", "text"])
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

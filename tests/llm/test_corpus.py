@@ -232,3 +232,10 @@ def test_documents_stay_if_none_names_its_language(spark):
     rows = [(1, "some words", None), (2, "é", None), (3, "12 !?", None), (4, "", None), (5, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert sorted(map(tuple, corpus_pipeline.keep_known_languages(spark, docs, "").collect())) == rows[:2]
+
+
+def test_rows_loaded_twice_stay_once(spark):
+    rows = [(1, "some words", "a"), (2, "some  words", "a"), (3, "other words", None), (None, "no id", "b"), (5, None, "b")]
+    docs = spark.createDataFrame(rows * 2, "doc_id long, text string, source string").repartition(3)
+    kept = corpus_pipeline.drop_exact_copies(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted(rows[1:], key=str)
