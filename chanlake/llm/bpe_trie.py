@@ -23,7 +23,7 @@ from chanlake.llm.token_pieces import PieceEncoder, encoded
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 
-def _byte_of_character() -> dict[str, int]:
+def byte_of_character() -> dict[str, int]:
     """In vocabulary files a printable Latin-1 character stands for its own byte, and the
     characters from U+0100 stand for the other bytes in turn."""
     plain = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 255 and b != 173]
@@ -37,7 +37,7 @@ class TrieTokenizer:
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
-        byte = _byte_of_character()
+        byte = byte_of_character()
         self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.ids = {bytes(byte[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in self.added}
         self.bytes = {i: token for token, i in self.ids.items()} | {i: t.encode() for t, i in self.added.items()}

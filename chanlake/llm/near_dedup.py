@@ -97,9 +97,8 @@ def cluster(different: DataFrame) -> DataFrame:
     """id and cluster for the documents of different (id, bands, sketch) that may have a
     link; linked documents are in one cluster."""
     sketch = different.select("id", "sketch")
-    rows = different.select("id", F.explode("bands").alias("key"))
-    shared = rows.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
-    rows = rows.join(shared, "key").withColumn("cluster", F.col("id"))
+    # Dealt out by key once: the first search for pivots and its join both read this shuffle.
+    rows = different.select("id", F.explode("bands").alias("key")).repartition("key").withColumn("cluster", F.col("id"))
     clusters = different.select("id", F.col("id").alias("cluster")).limit(0)
     while True:
         # The pivot is from the last cluster: a large one tends to have a small number.

@@ -10,8 +10,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chanlake.llm import bpe_trie, exact_dedup, language_id, near_dedup, repeated_passages, repeated_windows, source_mix, token_files, vector_dedup
-from chanlake.session import run_dir
+from chanlake.llm import (bpe_trie, exact_dedup, language_id, near_dedup, repeated_passages, repeated_windows, rule_forest, source_mix,
+                          token_alignment, token_files, vector_dedup, whitening)
+from chanlake.session import run_dir, written
 from chanlake.sources.tables import read_table
 
 
@@ -70,3 +71,32 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
 def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings that point in nearly the same direction."""
     return vector_dedup.link_vectors(read_table(spark, folder, "embeddings"))
+
+
+def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule statistics of every document and whether it is kept. Statistics are written
+    once, as the forests are fitted on some of them before all are judged."""
+    counts = written(rule_forest.rule_statistics(read_table(spark, folder, "documents")), "rules")
+    return rule_forest.judge(counts, rule_forest.fit_forests(counts, read_table(spark, folder, "labels")))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 32 whitened components of every valid embedding, a row for each, with how
+    far the covariance of all of them is from the identity."""
+    vectors = whitening.valid_vectors(read_table(spark, folder, "embeddings"))
+    kind = vectors.schema["vec_id"].dataType.simpleString()
+    how = whitening.fit_whitening(vectors)
+    if how is None:
+        return spark.createDataFrame([], f"vec_id {kind}, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    white = written(whitening.whiten(vectors, how), "whitened")
+    error = whitening.identity_error(white, len(how.variances))
+    share = F.array(*map(F.lit, how.explained.tolist())).cast("array<double>")
+    return (white.select("vec_id", "deviation", F.posexplode(F.arrays_zip("whitened", share.alias("explained"))).alias("place", "of"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), F.lit(how.n).cast("long").alias("n"), "deviation", "of.whitened", "of.explained",
+                    F.lit(error).alias("identity_error")))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two public tokenizers overlap in every document."""
+    piece_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return token_alignment.align_tokens(read_table(spark, folder, "documents"), tokenizer_file(), piece_file)

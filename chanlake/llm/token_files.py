@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chanlake.llm.token_pieces import encoded, library_encoder
+from chanlake.llm.token_columns import byte_level_encoder, places, slices
 
 SCHEMA = "doc_id long, part int, place long, n_tokens long, ids array<int>"
 
@@ -29,17 +29,16 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     A null text is empty and gives the end id alone. Rows with a null doc_id come first;
     rows that share a doc_id follow each other."""
     def encode(batches):
-        encoder, part, place = library_encoder(tokenizer), TaskContext.get().partitionId(), 0
-        end = np.array([end_id], "<i4").tobytes()
+        encoder, part, place = byte_level_encoder(tokenizer), TaskContext.get().partitionId(), 0
         for batch in batches:
-            for at in range(0, len(batch), 1000):  # ids take more room than their text
-                rows = batch.slice(at, 1000)
-                ids = [x + end for x in encoded(encoder, rows.column("text"))]
-                offsets = np.cumsum([0, *(len(x) // 4 for x in ids)])
+            for at, texts in slices(batch.column("text")):
+                (ids, first), = encoder(texts)
+                offsets = first + np.arange(len(first))  # each document has one id more
+                ended = np.full(offsets[-1], end_id, np.int32)
+                ended[places(offsets[:-1], np.diff(first))] = ids
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id"), pa.array(np.full(len(ids), part, np.int32)), pa.array(place + offsets[:-1]),
-                     pa.array(np.diff(offsets)), pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)),
-                                                                          pa.array(np.frombuffer(b"".join(ids), "<i4")))],
+                    [batch.column("doc_id").slice(at, len(texts)), pa.array(np.full(len(texts), part, np.int32)), pa.array(place + offsets[:-1]),
+                     pa.array(np.diff(offsets)), pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ended))],
                     ["doc_id", "part", "place", "n_tokens", "ids"])
                 place += int(offsets[-1])
 

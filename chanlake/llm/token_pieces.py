@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -54,37 +53,3 @@ def encoded(encoder: PieceEncoder, texts: pa.Array, max_chars: int = 2_000_000)
         to = max(at + 1, int(np.searchsorted(chars, (chars[at - 1] if at else 0) + max_chars, "right")))
         yield from encoder([t or "" for t in texts.slice(at, to - at).to_pylist()])
         at = to
-
-
-@lru_cache(maxsize=1)
-def library_encoder(path: str, limit: int = 1_000_000) -> PieceEncoder:
-    """Encoder with the byte-level tokenizer file at ``path``, without added special
-    tokens, truncation or padding. A Python worker keeps it, with the pieces it knows, for
-    its next task.
-
-    Pieces go to the library joined, as one text: each begins with the space at which the
-    library splits as well. The ids are dealt back to the pieces by their bytes."""
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    added = {i: t.content for i, t in tokenizer.get_added_tokens_decoder().items()}
-    n_bytes = np.zeros(max(tokenizer.get_vocab(with_added_tokens=True).values()) + 1, np.int64)
-    for token, i in tokenizer.get_vocab(with_added_tokens=True).items():
-        n_bytes[i] = len(added[i].encode()) if i in added else len(token)  # a character stands for a byte
-
-    def ids(text: str) -> np.ndarray:
-        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-
-    def encode(pieces: list[str]) -> list[bytes]:
-        out = []
-        for at in range(0, len(pieces), 50_000):
-            part = pieces[at:at + 50_000]
-            got = ids("".join(part))
-            ends = np.searchsorted(np.cumsum(n_bytes[got]), np.cumsum([len(p.encode()) for p in part])) + 1
-            raw, ends = got.tobytes(), (4 * ends).tolist()
-            out += [raw[a:b] for a, b in zip([0, *ends], ends)]
-        return out
-
-    return PieceEncoder(encode, lambda text: ids(text).tobytes(), added.values(), limit)
