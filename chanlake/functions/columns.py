@@ -51,7 +51,7 @@ def eligible(subscribers: Column, views: Column, videos: Column,
 def strip_ws(c: Column | str) -> Column:
     """Remove leading and trailing spaces, tabs and line breaks (Spark's trim keeps
     line breaks)."""
-    return F.regexp_replace(col_of(c), rf"^{_WS}+|{_WS}+$", "")
+    return F.regexp_replace(col_of(c), rf"\A{_WS}+|{_WS}+\z", "")
 
 
 def normalize_topic(c: Column | str) -> Column:

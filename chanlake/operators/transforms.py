@@ -4,11 +4,14 @@ function built from Spark expressions, usable in batch and streaming plans alike
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chanlake import schemas as S
 from chanlake.functions.columns import eligible, is_ascii, parse_counter, utc_date
+from chanlake.functions.language import with_language
 
 
 def parse_counts(df: DataFrame, prefix: str = "statistics.") -> DataFrame:
@@ -92,11 +95,19 @@ def filter_ascii(df: DataFrame, column: str = "description") -> DataFrame:
     return df.filter(is_ascii(column))
 
 
-def curate_channels(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """The load transform: flatten, cut descriptions to 300 code points, then keep
-    ASCII descriptions. Cutting comes first, so a non-ASCII character beyond the cut
-    does not drop the record."""
-    return records.transform(lambda d: flatten_channels(d, keep)).transform(filter_ascii)
+def filter_english(df: DataFrame, column: str = "description") -> DataFrame:
+    """Keep rows whose text is in English, whatever characters it has, or empty. Null texts,
+    and texts without a word that tells their language, are dropped."""
+    found = with_language(df, column, "_language", "_confidence")
+    return found.filter((F.col("_language") == "en") | (F.col(column) == "")).drop("_language", "_confidence")
+
+
+def curate_channels(records: DataFrame, keep: tuple[str, ...] = (),
+                    accept: Callable[[DataFrame], DataFrame] = filter_ascii) -> DataFrame:
+    """The load transform: flatten, cut descriptions to 300 code points, then keep what
+    ``accept`` lets through, by default ASCII descriptions. Cutting comes first, so a
+    non-ASCII character beyond the cut does not drop the record."""
+    return records.transform(lambda d: flatten_channels(d, keep)).transform(accept)
 
 
 def snapshot_name(df: DataFrame, ts: str = "finished_at", fallback: str = "started_at",

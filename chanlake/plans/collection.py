@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chanlake import schemas as S
-from chanlake.functions.columns import normalize_topic, parse_counter, strip_ws, utc_date
+from chanlake.functions.columns import normalize_topic, strip_ws, utc_date
 from chanlake.operators import discovery as D
+from chanlake.operators import search
 from chanlake.operators import transforms as T
+from chanlake.operators.coverage import cover_greedily
 from chanlake.sources import tables as tb
 
 
@@ -123,7 +125,7 @@ def collect_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 def search_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Catalog matches for each run's topics, ranked, 50 per topic."""
     topics = explode_topics(spark, folder)
-    return D.search_catalog(topics, tb.catalog(spark, folder))
+    return search.search_catalog(topics, tb.catalog(spark, folder))
 
 
 def _topic_hits(spark: SparkSession, folder: str, max_rank: int | None = S.HITS_PER_TOPIC) -> DataFrame:
@@ -270,10 +272,20 @@ def upload_latency_by_collector(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def counters_of(df: DataFrame) -> DataFrame:
-    """Parsed counters of flat rows (views, subscribers, videos)."""
-    return df.withColumns({
-        "views": parse_counter("viewCount"),
-        "subscribers": parse_counter("subscriberCount"),
-        "videos": parse_counter("videoCount"),
-    })
+def choose_topics(spark: SparkSession, folder: str, k: int = 40) -> DataFrame:
+    """The k topics of one to five words that together found the most different eligible
+    channels, as the next run's topic list, in the order in which they were chosen."""
+    eligible = T.filter_eligible(tb.catalog(spark, folder).select("id", "statistics")).select(F.col("id").alias("channel_id"))
+    found = _topic_hits(spark, folder).filter(F.size(F.split("topic", r"[ \t\n\r]+")) <= 5).join(eligible, "channel_id")
+    chosen, covered, rows = cover_greedily(found, "topic", "channel_id", k), 0, []
+    for position, (topic, new) in enumerate(chosen, 1):
+        covered += new
+        rows.append((position, topic, new, covered))
+    return spark.createDataFrame(rows, "position int, topic string, new_channels long, covered long")
+
+
+def load_english_descriptions(spark: SparkSession, folder: str) -> DataFrame:
+    """The load's English rule on whole texts: documents stand for channels, the first 300
+    characters of each for its description."""
+    records = tb.read_table(spark, folder, "documents").select(F.col("doc_id").alias("id"), F.col("text").alias("description"))
+    return records.transform(T.truncate_text).transform(T.filter_english)

@@ -16,14 +16,17 @@ recorded are skipped, so a restarted load neither repeats nor loses an object.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chanlake.functions.columns import is_json_key
 from chanlake.operators.merge import merge_compacted, merge_upsert
-from chanlake.operators.transforms import curate_channels
+from chanlake.operators.routing import LOCATIONS
+from chanlake.operators.transforms import curate_channels, filter_ascii
 from chanlake.sources.channel_table import ChannelTable, stage_batch
+from chanlake.sources.routed_objects import RoutedObjects
 from chanlake.sources.snapshots import exploded_records, object_status, parse_records, with_object_records
 
 ARRIVAL = ["arrived_at", "file_id"]
@@ -58,17 +61,19 @@ def candidate_objects(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def load_objects(spark: SparkSession, table: ChannelTable, files: DataFrame, lines: DataFrame,
-                 staging_root: str, mode: str = "compacted", run_id: str | None = None) -> DataFrame:
+                 staging_root: str, mode: str = "compacted", run_id: str | None = None,
+                 accept: Callable[[DataFrame], DataFrame] = filter_ascii) -> DataFrame:
     """Load every arrived '.json' object of ``files`` (its records in ``lines``) into
     ``table`` in arrival order, skipping objects already recorded: only the lines of new
-    objects are parsed. Returns the ledger
-    rows of this run: file_id, object_key, state."""
+    objects are parsed. ``accept`` keeps the flat rows to load, by default those with an
+    ASCII description. Returns a row per object of this run: file_id, object_key, state,
+    records (lines read) and curated (rows kept; null in mode "per_object")."""
     table.ensure()
     run_id = run_id or uuid.uuid4().hex
     batch = (table.current_version() or 0) + 1
     new = files.filter(is_json_key("object_key")).join(processed_objects(table), "file_id", "left_anti")
     todo = candidate_objects(new, lines.join(new.select("file_id"), "file_id", "left_semi"))
-    todo = todo.select("file_id", "object_key", "arrived_at", "loadable").checkpoint()
+    todo = todo.select("file_id", "object_key", "arrived_at", "loadable", "lines").checkpoint()
     good = todo.filter("loadable")
     failed = todo.filter(~F.col("loadable"))
     if mode == "per_object":
@@ -76,18 +81,19 @@ def load_objects(spark: SparkSession, table: ChannelTable, files: DataFrame, lin
         for fid in order:
             one = good.filter(F.col("file_id") == fid)
             recs = parse_records(lines.join(one.select("file_id"), "file_id", "left_semi"))
-            load_object(spark, table, recs, one, staging_root, f"{run_id}-{fid}")
+            load_object(spark, table, recs, one, staging_root, f"{run_id}-{fid}", accept)
     elif mode == "compacted":
         if not good.limit(1).count():
             return _finish(table, todo, failed, batch)
         recs = parse_records(lines.join(good.select("file_id", "arrived_at"), "file_id"))
-        curated = curate_channels(recs, keep=tuple(ARRIVAL))
+        curated = curate_channels(recs, tuple(ARRIVAL), accept)
         staged = stage_batch(spark, curated, staging_root, run_id)
         try:
             merged = merge_compacted(table.read(), staged.read(), ARRIVAL)
             ledger = good.select("file_id", "object_key", F.lit("SUCCEEDED").alias("state"),
                                  F.lit(batch).cast("long").alias("batch"))
             table.publish(merged, ledger)
+            todo = todo.join(staged.read().groupBy("file_id").agg(F.count("*").alias("curated")), "file_id", "left").fillna(0, ["curated"]).checkpoint()
         finally:
             staged.drop()
     else:
@@ -95,20 +101,34 @@ def load_objects(spark: SparkSession, table: ChannelTable, files: DataFrame, lin
     return _finish(table, todo, failed, batch)
 
 
+def load_and_route(spark: SparkSession, table: ChannelTable, store: RoutedObjects, files: DataFrame, lines: DataFrame,
+                   staging_root: str) -> DataFrame:
+    """Load every '.json' object that waits in the inbox, then move each to the success or
+    failure location by the outcome of its own load, whatever became of other uploads of its
+    key. Returns what :func:`load_objects` does. An object that an earlier run loaded, but
+    didn't get to move, is moved now without loading it again."""
+    waiting = store.waiting(files)
+    loaded = load_objects(spark, table, waiting, lines, staging_root)
+    location = F.create_map(*(F.lit(x) for pair in LOCATIONS.items() for x in pair))[F.col("state")]
+    store.move(waiting.join(processed_objects(table), "file_id").withColumn("location", location), lines)
+    return loaded
+
+
 def _finish(table: ChannelTable, todo: DataFrame, failed: DataFrame, batch: int) -> DataFrame:
     """Record this run's failures and return its ledger rows."""
     if failed.limit(1).count():
         _record_failures(table, failed, batch)
-    return todo.select("file_id", "object_key",
-                       F.when(F.col("loadable"), "SUCCEEDED").otherwise("FAILED").alias("state"))
+    curated = F.col("curated") if "curated" in todo.columns else F.when(~F.col("loadable"), 0)
+    return todo.select("file_id", "object_key", F.when(F.col("loadable"), "SUCCEEDED").otherwise("FAILED").alias("state"),
+                       F.when(F.col("loadable"), F.col("lines")).otherwise(0).alias("records"), curated.cast("long").alias("curated"))
 
 
 def load_object(spark: SparkSession, table: ChannelTable, records: DataFrame, obj: DataFrame,
-                staging_root: str, run_id: str) -> str:
+                staging_root: str, run_id: str, accept: Callable[[DataFrame], DataFrame] = filter_ascii) -> str:
     """Merge one well-formed object's parsed records into ``table``: curate, stage
     under ``run_id``, merge in resolve mode, publish atomically with its ledger entry,
     and drop the staging location whatever happens."""
-    curated = curate_channels(records)
+    curated = curate_channels(records, accept=accept)
     staged = stage_batch(spark, curated, staging_root, run_id)
     try:
         merged = merge_upsert(table.read(), staged.read())

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from chanlake import schemas as S
 from chanlake.functions.columns import total
 from chanlake.operators.merge import MergeCardinalityError, merge_upsert as merge_op
-from chanlake.plans.loading import ARRIVAL, candidate_objects, curated_rows, load_object, load_objects
+from chanlake.plans.cycle import collect_and_load
+from chanlake.plans.loading import ARRIVAL, candidate_objects, curated_rows, load_and_route, load_object, load_objects
 from chanlake.session import run_dir
 from chanlake.sources import snapshots as sn
 from chanlake.sources import tables as tb
 from chanlake.sources.channel_table import ChannelTable, ensure_table as open_table, stage_batch as stage
+from chanlake.sources.routed_objects import RoutedObjects
 from chanlake.sources.snapshot_writer import (
     archive_records, read_archive, read_written_snapshots, write_snapshot as write_days,
 )
@@ -91,6 +93,17 @@ def load_inbox_batch(spark: SparkSession, folder: str) -> DataFrame:
     return _loaded_table(spark, folder).read()
 
 
+def load_and_route_inbox(spark: SparkSession, folder: str) -> DataFrame:
+    """Every object of the inbox after loading what can be loaded into the warehouse table:
+    the state of its load, where it lies now, and how many records were read and kept."""
+    files, store = tb.files(spark, folder), RoutedObjects(spark, run_dir(spark, "objects"))
+    loaded = load_and_route(spark, _new_table(spark, tb.warehouse(spark, folder)), store, files, tb.lines(spark, folder), run_dir(spark, "staging"))
+    return (files.select("file_id", "object_key").join(loaded.drop("object_key"), "file_id", "left")
+            .join(store.moved().select("file_id", "location"), "file_id", "left")
+            .select("file_id", "object_key", "state", F.coalesce("location", F.lit("inbox")).alias("location"),
+                    *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("records", "curated"))))
+
+
 def rebuild_channel_table(spark: SparkSession, folder: str) -> DataFrame:
     """The table rebuilt from nothing by replaying every arrived object."""
     return _loaded_table(spark, folder, seed=False).read()
@@ -213,6 +226,14 @@ def archive_raw_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def run_daily_cycle(spark: SparkSession, folder: str) -> DataFrame:
+    """The channel table after the daily job has worked through every run's topics, from an
+    empty table. Topics are searched in the channel listings."""
+    table = _new_table(spark, None)
+    collect_and_load(spark, table, tb.runs(spark, folder), tb.listings(spark, folder), tb.catalog(spark, folder), run_dir(spark, "cycle"))
+    return table.read()
+
+
 def loaded_table_history(spark: SparkSession, folder: str) -> DataFrame:
     """How the channel table grows: version 0 is the warehouse table, and each well-formed
     object, in order of arrival, makes the next. Per version the object merged into it and

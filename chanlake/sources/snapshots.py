@@ -23,14 +23,17 @@ LOADABLE_LAYOUTS = ("array", "lines")
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": S.CORRUPT}
 
 
+_STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def is_json_object(line: Column | str) -> Column:
-    """True when the text is one JSON object and nothing else. Spark's parser stops after
-    the first value, so the text must also be a single element inside an array, and hold
-    up as a whole."""
+    """True when the text is one JSON object and nothing else; a key may occur twice. Spark's
+    parser stops after the first value, so the text is read as an array's first element,
+    before a number that the text itself cannot well hold."""
     line = F.col(line) if isinstance(line, str) else line
-    single = F.json_array_length(F.concat(F.lit("["), line, F.lit(",0]"))) == 2
-    return F.coalesce(F.json_object_keys(line).isNotNull() & line.rlike(r"\}[ \t\r\n]*\z") & single
-                      & F.try_parse_json(line).isNotNull(), F.lit(False))
+    mark = F.crc32(line).cast("string")
+    parts = F.from_json(F.concat(F.lit("["), line, F.lit(","), mark, F.lit("]")), T.ArrayType(T.StringType()), _STRICT)
+    return F.coalesce((F.size(parts) == 2) & parts[0].startswith("{") & (parts[1] == mark) & line.rlike(r"\A[ \t\r\n]*\{"), F.lit(False))
 
 
 def parse_records(lines: DataFrame, line_col: str = "line") -> DataFrame:

@@ -8,7 +8,6 @@ remove exactly repeated rows where the collectors are known to log twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 TABLES = (
     "collector_runs",
@@ -18,6 +17,7 @@ TABLES = (
     "snapshot_lines",
     "job_outcomes",
     "warehouse_channels",
+    "channel_listings",
 )
 
 
@@ -65,6 +65,6 @@ def warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "warehouse_channels")
 
 
-def arrival_order(df: DataFrame) -> list:
-    """Ordering of objects by arrival: arrived_at, then file_id."""
-    return [F.col("arrived_at").asc(), F.col("file_id").asc()]
+def listings(spark: SparkSession, folder: str) -> DataFrame:
+    """What the platform's channel search sees."""
+    return read_table(spark, folder, "channel_listings")

@@ -3,15 +3,17 @@ checked against brute-force versions, exact counts or held-out accuracy."""
 
 import itertools
 import math
+import random
 import re
 from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
 from chanlake.functions.language import with_language
-from chanlake.operators.discovery import search_catalog
+from chanlake.operators.coverage import cover_greedily
+from chanlake.operators.search import search_catalog, search_channels
 from chanlake.operators.similarity import connected_components, near_duplicates, word_shingles, words_of
-from chanlake.plans import analytics, snapshots
+from chanlake.plans import analytics, collection, snapshots
 from chanlake.sources import tables as tb
 from tests.conftest import sf_dir
 
@@ -40,9 +42,50 @@ def test_search_catalog_against_brute_force(spark):
         for rank, (_, cid) in enumerate(sorted(m)[:2], start=1):
             want.append((run, pos, q, rank, cid))
     assert got == sorted(want)
-    # Terms sent to the matcher in chunks of two give the same rows.
-    got2 = sorted(tuple(r) for r in search_catalog(topics, cat, k=2, broadcast_limit=2).collect())
-    assert got2 == got
+
+
+def test_search_of_listings_against_brute_force(spark):
+    rows = [("c2", "Über Café", "x.y"), ("c1", None, "über"), ("c1", "ÜBER", None), ("c3", "a\nb", "q"), ("c4", "", "😀😀 q"), ("c5", None, None)]
+    terms = ["über", "é", "a\nb", "q", "😀", "😀😀 q", ".", "x.y", "xzy", "qq", "é x", "a "]
+    listed = spark.createDataFrame([(*r, i) for i, r in enumerate([*rows, *rows])], "channel_id string, title string, description string, text int")
+    topics = spark.createDataFrame([(1, i, t) for i, t in enumerate(terms)], "run_id long, topic_pos int, query string")
+    got = sorted((r.topic_pos, r["rank"], r.channel_id) for r in search_channels(topics, listed).collect())
+    want = []
+    for i, term in enumerate(terms):
+        term, found = term.strip(" "), {}
+        for c, t, d in rows:
+            t, d = (t or "").lower(), (d or "").lower()
+            if term in t + " " + d:
+                found[c] = min(found.get(c, 1), term not in t)
+        want += [(i, rank, c) for rank, (_, c) in enumerate(sorted((v, c) for c, v in found.items()), 1)]
+    assert got == sorted(want) and len(got) > 10
+    assert not search_channels(topics.limit(0), listed).count() and not search_channels(topics, listed.limit(0)).count()
+
+
+def test_greedy_cover_against_brute_force(spark):
+    rng = random.Random(3)
+    pairs = [(f"t{i}", rng.randrange(60)) for i in range(25) for _ in range(rng.randint(0, 12))] + [(None, 1), ("t1", None)]
+    sets = {}
+    for t, c in pairs:
+        if t and c is not None:
+            sets.setdefault(t, set()).add(c)
+    want, covered = [], set()
+    while (best := min((-len(v - covered), t) for t, v in sets.items()))[0]:
+        want.append((best[1], -best[0]))
+        covered |= sets[best[1]]
+    df = spark.createDataFrame(pairs, "topic string, channel int")
+    for candidates in (1, 3, 100):
+        assert cover_greedily(df, "topic", "channel", 40, candidates) == want
+    assert cover_greedily(df, "topic", "channel", 3) == want[:3] and cover_greedily(df.limit(0), "topic", "channel", 3) == []
+
+
+def test_english_descriptions(spark):
+    d = sf_dir("sf0.01")
+    kept = {r.id for r in collection.load_english_descriptions(spark, d).collect()}
+    docs = [r for r in tb.read_table(spark, d, "documents").collect() if r.lang and len(re.findall(r"[^\W\d_]+", (r.text or "")[:300])) >= 20]
+    english = {r.doc_id for r in docs if r.lang == "en"}
+    right = len(english & kept)
+    assert right >= 0.95 * len(english) and right >= 0.95 * len(kept & {r.doc_id for r in docs})
 
 
 def _shingles(text):
