@@ -7,12 +7,7 @@ table therefore lives as numbered versions under one root::
     <root>/v-00000001/ledger/     every object loaded so far, with its outcome
     <root>/v-00000001/_COMMITTED  written last
 
-A version is either a full table (``data/``) or, for small frequent loads such as a
-stream, a delta (``delta/``: the batch's rows with their load order) committed with
-``_COMMITTED_DELTA``. Reading a delta version merges the deltas since the last full
-version into it, in load order, with the same merge as the loads; a later full version
-folds them in. So a small load costs time in proportion to its own rows, not to the
-table. Readers take the highest committed version, so a version becomes visible only
+Readers take the highest committed version, so a version becomes visible only
 after all its files are in place, and a failed write leaves the previous one current.
 The ledger is committed together with the data, so "was this object merged?" and the
 table never disagree, which is what makes restarts exactly-once. One writer at a time.
@@ -22,7 +17,6 @@ Versions are never deleted by the jobs; older ones serve as history.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chanlake import schemas as S
@@ -37,9 +31,6 @@ LEDGER = T.StructType(
 )
 
 _MARKER = "_COMMITTED"
-_DELTA_MARKER = "_COMMITTED_DELTA"
-# Order columns of delta rows: version, then the load order inside the version.
-DELTA_ORDER = ["_v", "_a", "_p"]
 
 
 class ChannelTable:
@@ -56,21 +47,10 @@ class ChannelTable:
         fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs, path
 
-    def _kinds(self) -> dict[int, str]:
-        """Committed versions -> "data" (full) or "delta"."""
-        fs, _ = self._fs_path(self.root)
-        found = fs.globStatus(self._fs_path(f"{self.root}/v-*/{_MARKER}*")[1])
-        out = {}
-        for st in found or []:
-            name = st.getPath().getName()
-            if name not in (_MARKER, _DELTA_MARKER):
-                continue
-            v = int(st.getPath().getParent().getName().split("-", 1)[1])
-            out[v] = "delta" if name == _DELTA_MARKER else "data"
-        return out
-
     def versions(self) -> list[int]:
-        return sorted(self._kinds())
+        fs, _ = self._fs_path(self.root)
+        found = fs.globStatus(self._fs_path(f"{self.root}/v-*/{_MARKER}")[1])
+        return sorted(int(st.getPath().getParent().getName().split("-", 1)[1]) for st in found or [])
 
     def current_version(self) -> int | None:
         """The highest committed version. The listing is done once per object; this
@@ -91,26 +71,11 @@ class ChannelTable:
         return f"{self.root}/v-{version:08d}"
 
     # -- reading --
-    def _base_and_deltas(self, v: int) -> tuple[int, list[int]]:
-        kinds = self._kinds()
-        base = max(x for x, k in kinds.items() if x <= v and k == "data")
-        return base, sorted(x for x, k in kinds.items() if base < x <= v and k == "delta")
-
     def read(self, version: int | None = None) -> DataFrame:
         v = self.current_version() if version is None else version
         if v is None:
             raise FileNotFoundError(f"no committed version under {self.root}")
-        base, deltas = self._base_and_deltas(v)
-        table = self.spark.read.schema(self.schema).parquet(f"{self._dir(base)}/data")
-        if not deltas:
-            return table
-        from chanlake.operators.merge import merge_compacted
-        rows = self.spark.read.parquet(*[f"{self._dir(x)}/delta" for x in deltas])
-        return merge_compacted(table, rows, DELTA_ORDER)
-
-    def deltas_since_base(self) -> int:
-        v = self.current_version()
-        return 0 if v is None else len(self._base_and_deltas(v)[1])
+        return self.spark.read.schema(self.schema).parquet(f"{self._dir(v)}/data")
 
     def ledger(self, version: int | None = None) -> DataFrame:
         v = self.current_version() if version is None else version
@@ -137,26 +102,6 @@ class ChannelTable:
         self._known = nxt
         return nxt
 
-    def publish_delta(self, rows: DataFrame, order: list[str], new_ledger: DataFrame) -> int:
-        """Commit a small load as a delta version: its rows (table columns plus the
-        ``order`` columns giving their load order) and ledger entries. Reads merge it
-        in; :meth:`publish` of a full version folds the deltas in."""
-        cur = self.current_version()
-        if cur is None:
-            raise FileNotFoundError(f"no committed version under {self.root}")
-        nxt = cur + 1
-        d = self._dir(nxt)
-        ledger = self.ledger(cur).unionByName(new_ledger.select(*LEDGER.names))
-        a, p = order
-        (rows.select(*self.schema.names, F.lit(nxt).cast("long").alias("_v"),
-                     F.col(a).alias("_a"), F.col(p).cast("string").alias("_p"))
-             .write.mode("errorifexists").parquet(f"{d}/delta"))
-        ledger.hint("rebalance").write.mode("errorifexists").parquet(f"{d}/ledger")
-        fs, marker = self._fs_path(f"{d}/{_DELTA_MARKER}")
-        fs.create(marker, False).close()
-        self._known = nxt
-        return nxt
-
     def ensure(self) -> bool:
         """Create the table empty if it has no version; keep it as it is otherwise.
         Returns True when it was created."""

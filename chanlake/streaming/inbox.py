@@ -8,24 +8,23 @@ grouping across rows; its records are then parsed with the explicit raw schema.
 
 Progress lives in the stream checkpoint. Sinks are written per micro-batch under the
 batch id with partition overwrite, so a batch replayed after a failure replaces its
-own output instead of adding to it. Table loads record each object in the table's
-ledger, committed with the data, and skip objects already there.
+own output instead of adding to it. Loads append to a log of curated rows, from which the
+table is brought up to date at any time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chanlake.functions.columns import date_in_key, total, utc_date
-from chanlake.operators.transforms import curate_channels
+from chanlake.functions.columns import date_in_key, is_ascii, total, utc_date
+from chanlake.operators.merge import merge_compacted
+from chanlake.operators.transforms import curate_channels, flatten_channels
+from chanlake.plans.loading import processed_objects
 from chanlake.sources.channel_table import ChannelTable
-from chanlake.sources.snapshots import exploded_records, with_object_records
+from chanlake.sources.snapshots import exploded_records, parse_records, with_object_records
 
 
-# Most compacted micro-batch rows whose keys are broadcast to the table scan.
-BROADCAST_ROWS = 2_000_000
-
 
 def snapshot_stream(spark: SparkSession, inbox: str, max_files: int = 1) -> DataFrame:
     """Streaming DataFrame of arriving objects: path, arrived (file modification
@@ -76,61 +75,33 @@ def run_snapshot_reader(spark: SparkSession, inbox: str, out: str, checkpoint: s
     q.awaitTermination()
 
 
-def run_upsert_stream(spark: SparkSession, inbox: str, table: ChannelTable, checkpoint: str,
-                      max_files: int = 1, fold_every: int = 20) -> None:
-    """Merge each arriving object into ``table`` (resolve mode), in arrival order, one
-    atomic publish per micro-batch. A micro-batch is committed as a delta version (its
-    curated rows and their load order), so it costs time in proportion to the object,
-    not to the table; every ``fold_every`` micro-batches the deltas are folded into a
-    new full version. An object already in the table's ledger is skipped, so a
-    replayed batch never merges twice. Malformed objects change nothing and are
-    recorded as FAILED in the outcome log beside the table.
-
-    Per batch, only a summary of its objects (path, whether it is well-formed and its
-    record count; at most ``max_files`` rows) reaches the Spark driver to decide what
-    to do."""
-    from chanlake.operators.merge import merge_compacted
-
+def run_load_stream(spark: SparkSession, inbox: str, root: str, max_files: int = 1) -> None:
+    """Append the curated rows of every object now in the inbox, in arrival order, to a log
+    under ``root``, which also keeps the stream's progress: a restart neither repeats nor
+    loses an object, and each micro-batch counts as a whole or not at all. An object costs
+    time in proportion to its own rows, however many came before. Malformed objects only
+    leave their outcome."""
+    objects = snapshot_stream(spark, inbox, max_files)
+    # The first row of an object has no record: it holds the object's outcome.
+    records = F.concat(F.array(F.lit(None).cast("string")), F.when(F.col("ok"), F.col("records")).otherwise(F.array().cast("array<string>")))
+    rows = parse_records(objects.select("path", "arrived", "ok", F.posexplode(records).alias("place", "line")))
+    rows = flatten_channels(rows, ("path", "arrived", "ok", "place")).filter((F.col("place") == 0) | is_ascii("description"))
+    (rows.writeStream.format("parquet").option("path", f"{root}/log").option("checkpointLocation", f"{root}/progress")
+     .trigger(availableNow=True).start().awaitTermination())
+
+
+def load_streamed(spark: SparkSession, table: ChannelTable, root: str, file_id: Column | None = None) -> None:
+    """Bring ``table`` up to date with a log of :func:`run_load_stream`: objects that are not
+    in the table's ledger are merged as if one after another, in one aggregation over their
+    rows, and committed with their outcomes. ``file_id`` gives an object's arrival id from its
+    ``path``; under the id that other loads use, none of them loads it again."""
     table.ensure()
-    objs = snapshot_stream(spark, inbox, max_files)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()  # each file is read and split once
-        try:
-            merge(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        summary = batch.select("path", "ok", F.size("records").alias("n")).collect()
-        if not summary:
-            return
-        paths = [r.path for r in summary]
-        done = {r.object_key for r in table.ledger().filter(F.col("object_key").isin(paths))
-                .select("object_key").collect()}
-        good = [r.path for r in summary if r.ok and r.path not in done]
-        failed = [r.path for r in summary if not r.ok and r.path not in done]
-        if good:
-            recs = stream_records(batch.filter(F.col("path").isin(good)))
-            curated = curate_channels(recs, keep=("arrived", "path"))
-            ledger = spark.createDataFrame(
-                [(None, p, "SUCCEEDED", batch_id) for p in good],
-                "file_id long, object_key string, state string, batch long")
-            if table.deltas_since_base() + 1 < fold_every:
-                table.publish_delta(curated, ["arrived", "path"], ledger)
-            else:
-                rows = sum(r.n for r in summary if r.ok and r.path not in done)
-                merged = merge_compacted(table.read(), curated, ["arrived", "path"],
-                                         broadcast_limit=BROADCAST_ROWS, known_rows=rows)
-                table.publish(merged, ledger)
-        if failed:
-            rows = spark.createDataFrame([(None, p, "FAILED") for p in failed],
-                                         "file_id long, object_key string, state string")
-            _overwrite_batch(rows, f"{table.root}/_stream_outcomes", batch_id)
-
-    q = objs.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint) \
-        .trigger(availableNow=True).start()
-    q.awaitTermination()
+    log = spark.read.parquet(f"{root}/log").withColumn("file_id", F.xxhash64("path") if file_id is None else file_id)
+    new = log.join(processed_objects(table), "file_id", "left_anti")
+    outcomes = new.filter("place = 0").select("file_id", F.col("path").alias("object_key"), F.when(F.col("ok"), "SUCCEEDED").otherwise("FAILED").alias("state"),
+                                              F.lit((table.current_version() or 0) + 1).cast("long").alias("batch"))
+    if not outcomes.isEmpty():
+        table.publish(merge_compacted(table.read(), new.filter("place > 0"), ["arrived", "path"]), outcomes)
 
 
 def country_totals_stream(objects: DataFrame) -> DataFrame:

@@ -5,11 +5,11 @@ import json
 import os
 import tempfile
 
-import pytest
 from pyspark.sql import functions as F
 
 from chanlake import schemas as S
 from chanlake.operators.merge import merge_upsert
+from chanlake.plans.loading import load_objects
 from chanlake.session import run_dir
 from chanlake.sources.channel_table import ChannelTable
 from chanlake.streaming import inbox as st
@@ -55,25 +55,25 @@ def expected_table(spark):
     return sorted((tuple(r) for r in table.collect()), key=repr)
 
 
-@pytest.mark.parametrize("fold_every", [1, 2, 20])
-def test_upsert_stream_survives_restart_and_replay(spark, fold_every):
-    inbox = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+def test_load_stream_survives_restarts(spark):
+    inbox, root = tempfile.mkdtemp(prefix="run-", dir="/tmp"), run_dir(spark, "test-stream")
     table = ChannelTable(spark, run_dir(spark, "test-stream-table"))
-    ck = run_dir(spark, "test-stream-ck")
+    number = F.regexp_extract("path", r"/o([0-9]+)\.json$", 1).cast("long")
     write_objects(inbox, OBJECTS[:2], 1_700_000_000)
-    st.run_upsert_stream(spark, inbox, table, ck, fold_every=fold_every)
+    st.run_load_stream(spark, inbox, root)
+    st.load_streamed(spark, table, root, number)
     assert sorted(r.id for r in table.read().collect()) == ["A", "B"]
     write_objects(inbox, OBJECTS[2:], 1_700_001_000)
-    st.run_upsert_stream(spark, inbox, table, ck, fold_every=fold_every)
-    want = expected_table(spark)
-    got = sorted((tuple(r) for r in table.read().collect()), key=repr)
-    assert got == want
-    # A second stream with a fresh checkpoint replays every object: all are in the
-    # table's ledger, so nothing is merged twice (the null-key row is not added again).
-    st.run_upsert_stream(spark, inbox, table, run_dir(spark, "test-stream-ck2"), fold_every=fold_every)
-    assert sorted((tuple(r) for r in table.read().collect()), key=repr) == want
-    failed = spark.read.parquet(f"{table.root}/_stream_outcomes").select("object_key").collect()
-    assert [os.path.basename(r.object_key) for r in failed] == ["o3.json"]
+    for _ in range(2):  # the second time, nothing is left to do
+        st.run_load_stream(spark, inbox, root)
+        st.load_streamed(spark, table, root, number)
+        assert sorted((tuple(r) for r in table.read().collect()), key=repr) == expected_table(spark)
+    assert table.current_version() == 3  # an empty one and two loads
+    assert {r.file_id: r.state for r in table.ledger().collect()} == {1: "SUCCEEDED", 2: "SUCCEEDED", 3: "FAILED", 4: "SUCCEEDED"}
+    # A batch load of an object that came by the stream loads nothing.
+    files = spark.createDataFrame([(4, "a/o4.json", "lines", None)], "file_id long, object_key string, layout string, arrived_at timestamp")
+    lines = spark.createDataFrame([(4, 0, json.dumps(OBJECTS[3][1][0]))], "file_id long, line_no int, line string")
+    assert not load_objects(spark, table, files, lines, run_dir(spark, "staging")).count()
 
 
 def test_running_totals_and_alerts_over_restart(spark):
