@@ -35,9 +35,11 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates."""
-    copies = near_dedup.link_near_duplicates(docs).filter("not kept").select(F.col("doc_id").alias("copy"))
-    return docs.join(copies, docs["doc_id"] == copies["copy"], "left_anti")
+    """Keep one document of each group of near-duplicates. Rows are told apart by doc_id and
+    text, so different texts under one doc_id are judged each by itself."""
+    row = F.xxhash64("doc_id", "text")
+    copies = near_dedup.link_near_duplicates(docs.select(row.alias("doc_id"), "text")).filter("not kept").select(F.col("doc_id").alias("copy"))
+    return docs.join(copies, F.xxhash64(docs["doc_id"], docs["text"]) == copies["copy"], "left_anti")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -45,12 +47,12 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     plan = source_mix.mix_sources(docs).filter("copies > 0").select(
         F.struct("doc_id", "source").alias("of"), F.sequence(F.lit(1), "copies").alias("times")).distinct()
     taken = docs.join(plan, F.struct(docs["doc_id"], docs["source"]) == plan["of"])
-    return taken.select(*(docs[c] for c in docs.columns), F.explode(plan["times"]).alias("_time")).drop("_time")
+    return taken.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), F.explode(plan["times"])).select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """doc_id, n_tokens and ids of every document of the mix."""
-    return bpe_trie.encode_and_decode(docs, tokenizer_file()).select("doc_id", "n_tokens", "ids")
+    """doc_id, n_tokens and ids of every row of the mix; a null text has no ids."""
+    return bpe_trie.encode_and_decode(docs, tokenizer_file(), decode=False).select("doc_id", "n_tokens", "ids")
 
 
 STAGES = [
