@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chanlake.llm.token_columns import ColumnEncoder, Vocabulary, byte_level, places, sentence_pieces, slices
+from chanlake.llm.token_columns import ColumnEncoder, Vocabulary, places, plain_byte_level, sentence_pieces, slices
 from chanlake.llm.words import text_buffers
 from chanlake.session import written
 
@@ -100,7 +100,7 @@ def _group_digests(a: np.ndarray, b: np.ndarray, common_a: np.ndarray, common_b:
 @lru_cache(maxsize=1)
 def _encoder(byte_level_file: str, piece_file: str) -> ColumnEncoder:
     """Kept, with the pieces it knows, for the next task of a Python worker."""
-    return ColumnEncoder(byte_level(byte_level_file, plain=True), sentence_pieces(piece_file))
+    return ColumnEncoder(plain_byte_level(byte_level_file), sentence_pieces(piece_file), limit=300_000)
 
 
 def _aligned(encoder: ColumnEncoder, ids: pa.Array, texts: pa.Array) -> dict:
@@ -149,7 +149,7 @@ def align_tokens(docs: DataFrame, byte_level_file: str, piece_file: str) -> Data
     def align(batches):
         encoder, task, number = _encoder(byte_level_file, piece_file), TaskContext.get().partitionId(), 0
         for batch in batches:
-            for at, texts in slices(batch.column("text")):
+            for at, texts in slices(batch.column("text"), 2_000_000):
                 row = _aligned(encoder, batch.column("doc_id").slice(at, len(texts)), texts)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([task << 32 | number]), pa.ListArray.from_arrays([0, len(texts)], row["docs"]), pa.array([row["links"]], pa.binary()),

@@ -58,26 +58,42 @@ class Vocabulary:
         return np.concatenate([np.zeros(0, np.int32), *ids]), np.concatenate([np.zeros(0, np.int64), *counts])
 
 
-def byte_level(path: str, plain: bool = False) -> Vocabulary:
+def _vocabulary_file(path: str) -> tuple[dict[int, str], dict[int, bytes]]:
+    """Added tokens and the bytes of all others, by id, from a byte-level BPE file."""
+    from chanlake.llm.bpe_trie import byte_of_character
+
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    byte, added = byte_of_character(), {t["id"]: t["content"] for t in spec["added_tokens"]}
+    return added, {i: bytes(byte[c] for c in token) for token, i in spec["model"]["vocab"].items() if i not in added}
+
+
+def byte_level(path: str) -> Vocabulary:
     """The tokenizers library with the byte-level BPE file at ``path``, without truncation,
-    padding or added special tokens. With ``plain``, the strings of special tokens are
-    ordinary text."""
+    padding or added special tokens."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     from tokenizers import Tokenizer
 
-    from chanlake.llm.bpe_trie import byte_of_character
-
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    tokenizer.encode_special_tokens = plain
-    with open(path, encoding="utf-8") as file:
-        added = {t["id"]: t["content"] for t in json.load(file)["added_tokens"]}
-    byte, vocabulary = byte_of_character(), tokenizer.get_vocab(with_added_tokens=True)
-    tokens = [b""] * (max(vocabulary.values()) + 1)
-    for token, i in vocabulary.items():
-        tokens[i] = added[i].encode() if i in added else bytes(byte[c] for c in token)
-    return Vocabulary(lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], tokens)
+    added, tokens = _vocabulary_file(path)
+    tokens |= {i: token.encode() for i, token in added.items()}
+    return Vocabulary(lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)],
+                      [tokens.get(i, b"") for i in range(max(tokens) + 1)])
+
+
+def plain_byte_level(path: str) -> Vocabulary:
+    """The vocabulary of the file at ``path``, in which tokens are numbered in the order of
+    their merges, with strings of special tokens as ordinary text. The tiktoken library
+    gives the same ids in less than half the time."""
+    from tiktoken import Encoding
+
+    from chanlake.llm.bpe_trie import WORD
+
+    _, tokens = _vocabulary_file(path)
+    encoding = Encoding("plain", pat_str=WORD.pattern, mergeable_ranks={token: i for i, token in tokens.items()}, special_tokens={})
+    return Vocabulary(lambda texts: [encoding.encode_ordinary(t) for t in texts], [tokens.get(i, b"") for i in range(max(tokens) + 1)])
 
 
 def sentence_pieces(path: str) -> Vocabulary:

@@ -31,7 +31,12 @@ def walk(ends_a, ends_b):
 
 
 def test_equal_to_a_walk(spark):
-    a, b = token_columns.byte_level(FILES[0], plain=True), token_columns.sentence_pieces(FILES[1])
+    from tokenizers import Tokenizer
+
+    a, b = token_columns.plain_byte_level(FILES[0]), token_columns.sentence_pieces(FILES[1])
+    library = Tokenizer.from_file(FILES[0])
+    library.encode_special_tokens = True
+    assert a.encode([t or "" for t in texts()]) == [library.encode(t or "", add_special_tokens=False).ids for t in texts()]
     links, rows, counts = {}, {}, Counter()
     for i, text in enumerate(texts()):
         spaced = " " + (text or "")
