@@ -123,10 +123,10 @@ class TrieTokenizer:
         return b"".join(map(self.bytes.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
 
 
-def encode_and_decode(docs: DataFrame, tokenizer: str) -> DataFrame:
+def encode_and_decode(docs: DataFrame, tokenizer: str, decode: bool = True) -> DataFrame:
     """Per row of docs (doc_id, text; other columns are ignored), in one pass without a
     shuffle: doc_id, n_tokens, ids (binary, little-endian uint32) and the text decoded from
-    them. A null text is empty."""
+    them (null without ``decode``). A null text is empty."""
     def run(batches):
         coder = TrieTokenizer(tokenizer)
         for batch in batches:
@@ -135,7 +135,7 @@ def encode_and_decode(docs: DataFrame, tokenizer: str) -> DataFrame:
                 ids = list(encoded(coder.encoder, rows.column("text")))
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("doc_id"), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary()),
-                     pa.array(map(coder.decode, ids), pa.string())], ["doc_id", "n_tokens", "ids", "decoded"])
+                     pa.array([coder.decode(x) if decode else None for x in ids], pa.string())], ["doc_id", "n_tokens", "ids", "decoded"])
 
     read = docs.select("doc_id", "text")
     kind = read.schema["doc_id"].dataType.simpleString()

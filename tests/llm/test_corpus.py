@@ -239,3 +239,22 @@ def test_rows_loaded_twice_stay_once(spark):
     docs = spark.createDataFrame(rows * 2, "doc_id long, text string, source string").repartition(3)
     kept = corpus_pipeline.drop_exact_copies(spark, docs, "").collect()
     assert sorted(map(tuple, kept), key=str) == sorted(rows[1:], key=str)
+
+
+def test_two_texts_under_one_id_are_judged_apart(spark):
+    words = [str(i) for i in range(60)]
+    rows = [(1, " ".join(words), "a"), (2, " ".join([*words, "more"]), "a"), (2, "another text", None), (3, None, None), (4, "", "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _time string").repartition(2)
+    kept = [tuple(r) for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()]
+    assert sum(r in kept for r in rows[:2]) == 1 and all(r in kept for r in rows[2:]) and len(kept) == 4
+
+
+@needs_tokenizer
+def test_mixing_and_encoding_keep_columns_and_rows(spark):
+    rows = [(i, "some words here" if i % 3 else None, "ab"[i % 2], "x") for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _time string")
+    mixed = corpus_pipeline.mix_to_weights(spark, docs, "")
+    assert mixed.columns == docs.columns and {tuple(r) for r in mixed.collect()} <= set(rows)
+    tokens = corpus_pipeline.encode(spark, docs, "").collect()
+    assert {(r.doc_id, r.n_tokens) for r in tokens} == {(i, 3 if t else 0) for i, t, *_ in rows}
+    assert not corpus_pipeline.encode(spark, docs.limit(0), "").count()
