@@ -31,6 +31,7 @@ from chanlake.session import written
 
 BANDS, ROWS, BITS = 45, 6, 1024
 _FACTORS = np.random.default_rng(11).integers(0, 2**31, BANDS * ROWS, np.uint32) * np.uint32(2) + np.uint32(1)
+BUCKETS = 1 << 20
 NEAR, CLOSE = 0.2, 0.55  # estimated similarity to a pivot to join its cluster and to be done
 
 
@@ -97,8 +98,9 @@ def cluster(different: DataFrame) -> DataFrame:
     """id and cluster for the documents of different (id, bands, sketch) that may have a
     link; linked documents are in one cluster."""
     sketch = different.select("id", "sketch")
-    # Dealt out by key once: the first search for pivots and its join both read this shuffle.
-    rows = different.select("id", F.explode("bands").alias("key")).repartition("key").withColumn("cluster", F.col("id"))
+    rows = different.select("id", F.explode("bands").alias("key"))
+    shared = rows.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
+    rows = rows.join(shared, "key").withColumn("cluster", F.col("id"))
     clusters = different.select("id", F.col("id").alias("cluster")).limit(0)
     while True:
         # The pivot is from the last cluster: a large one tends to have a small number.
@@ -191,7 +193,10 @@ def link_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
             out.append(ids[a:b][_links(found[a:b], sketch[a:b], low, high, percent)] if len(low) and len(high) else ids[a:b])
         return pa.table({"id": ids, "root": np.concatenate(out)}).filter(pa.array(np.concatenate(out) != ids))
 
-    pairs = (read.withColumnRenamed("doc_id", "id").join(dealt, "id")
+    # Most texts are in no cluster; those whose bucket has no clustered document need not be shuffled.
+    bucket = F.pmod(F.xxhash64("id"), F.lit(BUCKETS)).alias("bucket")
+    used = F.broadcast(clusters.select(bucket).distinct())  # at most BUCKETS numbers
+    pairs = (read.select(F.col("doc_id").alias("id"), "text").withColumn("bucket", bucket).join(used, "bucket", "left_semi").drop("bucket").join(dealt, "id")
              .mapInArrow(sets, "id long, cluster long, tile int, part long, others array<int>, members binary, sketch array<long>")
              .select("*", F.explode("others").alias("other")).drop("others")
              .withColumn("low", F.when(F.col("other") < 0, -1).otherwise(F.least("tile", "other")))
