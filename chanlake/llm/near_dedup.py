@@ -97,10 +97,11 @@ def describe_sets(docs: DataFrame, width: int) -> DataFrame:
 def cluster(different: DataFrame) -> DataFrame:
     """id and cluster for the documents of different (id, bands, sketch) that may have a
     link; linked documents are in one cluster."""
-    sketch = different.select("id", "sketch")
     rows = different.select("id", F.explode("bands").alias("key"))
-    shared = rows.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
-    rows = rows.join(shared, "key").withColumn("cluster", F.col("id"))
+    # Most documents share no band: only the others' bands and sketches are dealt out in each round.
+    shared = written(rows.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key"), "shared")
+    rows = written(rows.join(shared, "key").withColumn("cluster", F.col("id")), "bands")
+    sketch = written(different.select("id", "sketch").join(rows.select("id").distinct(), "id", "left_semi"), "sketches")
     clusters = different.select("id", F.col("id").alias("cluster")).limit(0)
     while True:
         # The pivot is from the last cluster: a large one tends to have a small number.
