@@ -12,6 +12,7 @@ from chanlake.operators import discovery as D
 from chanlake.operators import search
 from chanlake.operators import transforms as T
 from chanlake.operators.coverage import cover_greedily
+from chanlake.operators.lookups import plan_lookups
 from chanlake.sources import tables as tb
 
 
@@ -128,6 +129,16 @@ def search_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return search.search_catalog(topics, tb.catalog(spark, folder))
 
 
+def search_by_relevance(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 listed channels most relevant to each suggested topic by their words."""
+    return search.search_by_relevance(explode_topics(spark, folder), tb.listings(spark, folder))
+
+
+def plan_channel_lookups(spark: SparkSession, folder: str) -> DataFrame:
+    """The lookups that the recorded hits need when a record may be a week old."""
+    return plan_lookups(tb.hits(spark, folder).filter((F.col("rank") <= S.HITS_PER_TOPIC) & F.col("channel_id").isNotNull()))
+
+
 def _topic_hits(spark: SparkSession, folder: str, max_rank: int | None = S.HITS_PER_TOPIC) -> DataFrame:
     h = tb.hits(spark, folder)
     if max_rank is not None:

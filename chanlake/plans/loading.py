@@ -37,13 +37,14 @@ def outcome_log_path(table: ChannelTable) -> str:
 
 
 def processed_objects(table: ChannelTable) -> DataFrame:
-    """file_id and state of every object a load has already handled."""
+    """file_id and state of every object that loads have handled; one that failed before it
+    was loaded has SUCCEEDED."""
     spark = table.spark
     done = table.ledger().select("file_id", "state")
     fs, p = table._fs_path(outcome_log_path(table))
     if fs.exists(p):
         done = done.unionByName(spark.read.parquet(outcome_log_path(table)).select("file_id", "state"))
-    return done
+    return done.groupBy("file_id").agg(F.max("state").alias("state"))
 
 
 def _record_failures(table: ChannelTable, failed: DataFrame, batch: int) -> None:
@@ -62,16 +63,17 @@ def candidate_objects(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 def load_objects(spark: SparkSession, table: ChannelTable, files: DataFrame, lines: DataFrame,
                  staging_root: str, mode: str = "compacted", run_id: str | None = None,
-                 accept: Callable[[DataFrame], DataFrame] = filter_ascii) -> DataFrame:
+                 accept: Callable[[DataFrame], DataFrame] = filter_ascii, retry: bool = False) -> DataFrame:
     """Load every arrived '.json' object of ``files`` (its records in ``lines``) into
     ``table`` in arrival order, skipping objects already recorded: only the lines of new
-    objects are parsed. ``accept`` keeps the flat rows to load, by default those with an
+    objects are parsed. With ``retry``, those whose load failed are tried again. ``accept`` keeps the flat rows to load, by default those with an
     ASCII description. Returns a row per object of this run: file_id, object_key, state,
     records (lines read) and curated (rows kept; null in mode "per_object")."""
     table.ensure()
     run_id = run_id or uuid.uuid4().hex
     batch = (table.current_version() or 0) + 1
-    new = files.filter(is_json_key("object_key")).join(processed_objects(table), "file_id", "left_anti")
+    done = processed_objects(table).filter(F.col("state") != "FAILED") if retry else processed_objects(table)
+    new = files.filter(is_json_key("object_key")).join(done, "file_id", "left_anti")
     todo = candidate_objects(new, lines.join(new.select("file_id"), "file_id", "left_semi"))
     todo = todo.select("file_id", "object_key", "arrived_at", "loadable", "lines").checkpoint()
     good = todo.filter("loadable")
@@ -102,13 +104,14 @@ def load_objects(spark: SparkSession, table: ChannelTable, files: DataFrame, lin
 
 
 def load_and_route(spark: SparkSession, table: ChannelTable, store: RoutedObjects, files: DataFrame, lines: DataFrame,
-                   staging_root: str) -> DataFrame:
+                   staging_root: str, retry: bool = False) -> DataFrame:
     """Load every '.json' object that waits in the inbox, then move each to the success or
     failure location by the outcome of its own load, whatever became of other uploads of its
     key. Returns what :func:`load_objects` does. An object that an earlier run loaded, but
-    didn't get to move, is moved now without loading it again."""
-    waiting = store.waiting(files)
-    loaded = load_objects(spark, table, waiting, lines, staging_root)
+    didn't get to move, is moved now without loading it again. With ``retry``, objects at the
+    failure location are loaded once more as well."""
+    waiting = store.waiting(files, "success") if retry else store.waiting(files)
+    loaded = load_objects(spark, table, waiting, lines, staging_root, retry=retry)
     location = F.create_map(*(F.lit(x) for pair in LOCATIONS.items() for x in pair))[F.col("state")]
     store.move(waiting.join(processed_objects(table), "file_id").withColumn("location", location), lines)
     return loaded

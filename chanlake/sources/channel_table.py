@@ -118,6 +118,13 @@ def ensure_table(spark: SparkSession, root: str, schema: T.StructType = S.FLAT)
     return t
 
 
+def new_table(spark: SparkSession, root: str, rows: DataFrame) -> ChannelTable:
+    """A table at ``root`` that starts with ``rows``."""
+    table = ChannelTable(spark, root)
+    table.publish(rows)
+    return table
+
+
 class StagedBatch:
     """One load's curated batch, written under a name unique to the load run. It is
     removed after the merge, also when the merge fails; only a folder this object

@@ -4,7 +4,8 @@ An object leaves the inbox in three steps that can be repeated: its lines are co
 folder of this very move, the copy is compared with the object, and a row in the list of
 moved objects makes the copy count. A move that stops before the last step leaves the
 object in the inbox. Objects are told apart by file_id, so an upload under a key that was
-moved before is moved as well, and what a key holds is its last upload.
+moved before is moved as well, and what a key holds is its last upload. An object at the
+failure location can still move to the success location, but not back.
 """
 
 from __future__ import annotations
@@ -26,16 +27,21 @@ class RoutedObjects:
 
     def moved(self) -> DataFrame:
         """One row per object that has left the inbox, with its location."""
-        return self.spark.read.schema(MOVED).parquet(f"{self.root}/moved")
+        moves = self.spark.read.schema(MOVED).parquet(f"{self.root}/moved")
+        last = F.max(F.struct("location", "object_key", "lines", "copy")).alias("last")  # success comes after failure
+        return moves.groupBy("file_id").agg(last).select("file_id", "last.object_key", "last.location", "last.lines", "last.copy")
 
-    def waiting(self, files: DataFrame) -> DataFrame:
-        """The objects of ``files`` (file_id and more) that are still in the inbox."""
-        return files.join(self.moved().select("file_id"), "file_id", "left_anti")
+    def waiting(self, files: DataFrame, location: str | None = None) -> DataFrame:
+        """The objects of ``files`` (file_id and more) that are still in the inbox, or, given a
+        location, those that aren't there."""
+        moved = self.moved() if location is None else self.moved().filter(F.col("location") == location)
+        return files.join(moved.select("file_id"), "file_id", "left_anti")
 
     def move(self, routes: DataFrame, lines: DataFrame) -> None:
         """Take the objects of ``routes`` (file_id, object_key, location) out of the inbox;
         ``lines`` has their content (file_id, line_no, line)."""
-        copy, routes = uuid.uuid4().hex, self.waiting(routes.select("file_id", "object_key", "location"))
+        copy, routes = uuid.uuid4().hex, routes.select("file_id", "object_key", "location")
+        routes = self.waiting(routes).union(self.waiting(routes.filter("location = 'success'").join(self.moved(), "file_id", "left_semi"), "success"))
         content = lines.select("file_id", "line_no", "line").distinct()
         folder = f"{self.root}/copies/copy={copy}"
         content.join(routes, "file_id").write.partitionBy("location").parquet(folder)

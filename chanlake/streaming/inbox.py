@@ -135,26 +135,19 @@ def latest_totals(spark: SparkSession, out: str) -> DataFrame:
 
 def run_new_channel_alerts(spark: SparkSession, inbox: str, out: str, checkpoint: str,
                            max_files: int = 1) -> None:
-    """Append one alert per channel id the first time it appears. Ids already
-    alerted in earlier batches are the state; a replayed batch rewrites only its own
-    alerts, so no alert repeats or goes missing."""
-    objs = snapshot_stream(spark, inbox, max_files)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        recs = stream_records(batch).filter(F.col("id").isNotNull())
-        first = recs.groupBy("id").agg(
-            F.min(F.struct("arrived", "path", "line_no", F.col("snippet.title").alias("title"), "query")).alias("_f")
-        ).select("id", "_f.*")
-        fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(out)
-        fs = fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if fs.exists(fs_path):
-            seen = spark.read.parquet(out).filter(F.col("batch") < batch_id).select("id")
-            first = first.join(seen, "id", "left_anti")
-        _overwrite_batch(first, out, batch_id)
-
-    q = objs.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint) \
-        .trigger(availableNow=True).start()
-    q.awaitTermination()
+    """Append one alert to ``out`` the first time each channel id appears. The ids seen so far
+    are state of the stream, in its checkpoint, and the file sink counts each micro-batch once,
+    so a restart neither repeats nor loses an alert. With more than one object in a
+    micro-batch, the alert of a channel that several of them hold may name any of them."""
+    objects = snapshot_stream(spark, inbox, max_files)
+    # An object's first record of each id is found in its own row, as the state keeps any of several.
+    by_id = F.array_sort(F.transform("records", lambda line, at: F.struct(F.from_json(line, "id string")["id"].alias("id"), at.alias("line_no"), line.alias("line"))))
+    beside = F.zip_with(by_id, F.concat(F.array(F.lit(None)), by_id), lambda x, before: F.struct(x.alias("x"), before["id"].alias("before")))
+    firsts = F.transform(F.filter(beside, lambda p: p["x"]["id"].isNotNull() & ~p["x"]["id"].eqNullSafe(p["before"])), lambda p: p["x"])
+    records = parse_records(objects.filter("ok").select("path", "arrived", F.explode(firsts).alias("x")).select("path", "arrived", "x.line_no", "x.line"))
+    alerts = records.filter("id is not null").select("id", "arrived", "path", "line_no", F.col("snippet.title").alias("title"), "query").dropDuplicates(["id"])
+    (alerts.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
 
 
 def arrivals_by_day(arrivals: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@ at sf0.01, at sf0.1 and on the odd tables (nulls, repeated rows, repeated keys).
 
 import pytest
 
-from chanlake.plans import analytics, collection, reference_sql, routing, snapshots, tables
+from chanlake.plans import analytics, collection, reference_sql, routing, snapshots, tables, upkeep
 from tests.compare import diff, rows_of_duck, rows_of_spark
 from tests.conftest import duck, sf_dir
 
@@ -11,7 +11,7 @@ from tests.conftest import duck, sf_dir
 SMALL_ONLY = {"channel_topic_components"}
 
 JOBS = {}
-for module in (collection, snapshots, tables, routing, analytics):
+for module in (collection, snapshots, tables, routing, analytics, upkeep):
     for name in reference_sql.names():
         if hasattr(module, name) and name not in JOBS:
             JOBS[name] = getattr(module, name)
