@@ -13,7 +13,9 @@ from chanlake.operators import search
 from chanlake.operators import transforms as T
 from chanlake.operators.coverage import cover_greedily
 from chanlake.operators.lookups import plan_lookups
+from chanlake.session import run_dir
 from chanlake.sources import tables as tb
+from chanlake.sources.judged_rows import JudgedRows
 
 
 def explode_topics(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,10 +87,14 @@ def limit_per_topic(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Every hit with its reject reason (null when good) and eligibility."""
-    return D.split_rejects(_looked_up(spark, folder)).select(
+    """Every hit with its reject reason (null when good) and eligibility, as written to the
+    tables of good hits and rejects. A rerun replaces the hits of its runs."""
+    hits = D.split_rejects(_looked_up(spark, folder)).select(
         "run_id", "topic_pos", "rank", "channel_id", "reason", "eligible"
     )
+    judged = JudgedRows(spark, run_dir(spark, "judged_hits"), hits.schema, "run_id")
+    judged.write(hits, F.col("reason").isNotNull())
+    return judged.read()
 
 
 def _runs_with_topics(spark: SparkSession, folder: str) -> DataFrame:

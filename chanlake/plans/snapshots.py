@@ -11,9 +11,12 @@ from chanlake.functions.columns import (
     date_in_key, eligible, first_non_ascii_pos, is_ascii, parse_counter, total, utc_date,
 )
 from chanlake.operators import transforms as T
+from chanlake.operators.record_fields import count_fields, schema_paths
 from chanlake.plans.loading import curated_rows
+from chanlake.session import run_dir
 from chanlake.sources import snapshots as sn
 from chanlake.sources import tables as tb
+from chanlake.sources.judged_rows import JudgedRows
 
 
 def read_snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,7 +62,8 @@ def curate_channels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Per object: loadable, state and counts of records, channels and bad records."""
+    """Per object: loadable, state and counts of records, channels and bad records, as written
+    to the validation ledger, which keeps objects that can't be loaded apart."""
     files = tb.files(spark, folder)
     lines = tb.lines(spark, folder)
     parsed = sn.parse_records(lines.select("file_id", "line_no", "line"))
@@ -83,11 +87,14 @@ def validate_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
     )
     json_key = F.col("object_key").endswith(".json")
     loadable = json_key & F.col("layout").isin(*sn.LOADABLE_LAYOUTS) & (F.col("malformed") == 0)
-    return out.select(
+    ledger = out.select(
         "file_id", "object_key", "layout", loadable.alias("loadable"),
         F.when(loadable, "SUCCEEDED").when(json_key, "FAILED").otherwise("SKIPPED").alias("state"),
         *[F.col(c).cast("long").alias(c) for c in ["records", "malformed", "channels", "missing_key", "bad_counter"]],
     )
+    judged = JudgedRows(spark, run_dir(spark, "validated_objects"), ledger.schema, "file_id")
+    judged.write(ledger, ~F.col("loadable"))
+    return judged.read()
 
 
 def counter_parse_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,7 +123,9 @@ def ascii_filter_loss_by_language(spark: SparkSession, folder: str) -> DataFrame
 
 
 def curation_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of a '.json' object that the load does not merge, with the reason."""
+    """Every line of a '.json' object that the load does not merge, with the reason: the
+    quarantine side of all judged lines. Loaded lines are noted beside it, without their
+    text, so that a rerun also releases lines that have become good."""
     files = tb.files(spark, folder)
     lines = tb.lines(spark, folder)
     st = sn.object_status(files, lines).filter(
@@ -132,7 +141,19 @@ def curation_rejects(spark: SparkSession, folder: str) -> DataFrame:
     )
     out = parsed.select("file_id", "line_no", reason.alias("reason"), "id",
                         F.when(reason == "non_ascii", first_non_ascii_pos(cut)).alias("first_bad_pos"))
-    return out.filter(F.col("reason").isNotNull())
+    judged = JudgedRows(spark, run_dir(spark, "judged_lines"), out.schema, "file_id")
+    judged.write(out, F.col("reason").isNotNull())
+    return judged.rejected()
+
+
+def snapshot_field_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field that records of well-formed '.json' objects hold, at any depth, with its
+    types, dates and whether the raw schema reads it: shows fields that appear, vanish or
+    change type before a load loses them."""
+    lines = tb.lines(spark, folder)
+    objects = sn.well_formed_objects(tb.files(spark, folder), lines).select("file_id", "snapshot_date")
+    held = count_fields(lines.select("file_id", "line").join(objects, "file_id"))
+    return held.withColumn("in_schema", F.col("path").isin(schema_paths(S.RAW)))
 
 
 def _latest_per(df: DataFrame, keys: list[str]) -> DataFrame:

@@ -12,7 +12,7 @@ the records, so the record rows themselves are never gathered into one group.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -149,9 +149,42 @@ def read_snapshot_files(spark: SparkSession, paths: str | list[str], layout: str
     """Read snapshot files with the explicit raw schema, one row per record, with the
     file's path. ``layout`` says whether files hold one JSON array or JSON Lines; by
     default each file's first character decides. Files in which any record is not a
-    JSON object yield no rows. Each file is read whole (a daily snapshot is bounded by
-    the collector's page limits) and files are parsed in parallel."""
+    JSON object yield no rows. Files of unknown layout and arrays are read whole (a daily
+    snapshot is bounded by the collector's page limits), one task per file; large files of
+    JSON Lines are split among tasks if the layout says so."""
+    if layout == "lines":
+        return read_lines_files(spark, paths)
     raw = spark.read.text(paths, wholetext=True).select(
         F.col("_metadata.file_path").alias("path"), "value"
     )
     return exploded_records(with_object_records(raw, layout=layout), ("path",))
+
+
+def read_lines_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Records of JSON Lines files: path, line_no (from 0) and the raw columns. A file may be
+    read by many tasks, in blocks, and still fails as a whole: it yields no rows if a line
+    between its first and last record is blank or not a JSON object.
+
+    Row ids rise within a block, so a record's number follows from its id and the number of
+    lines in the file's earlier blocks. Only one row per block is shuffled for this."""
+    lines = spark.read.text(paths, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_row"), F.col("value").alias("line"),
+    )
+    filled = ~F.col("line").rlike(r"\A[ \t\r]*\z")
+    blocks = lines.groupBy("path", "_block").agg(
+        F.min("_row").alias("start"), F.count(F.lit(1)).alias("lines"), F.count_if(is_json_object("line")).alias("good"),
+        F.min(F.when(filled, F.col("_row"))).alias("first"), F.max(F.when(filled, F.col("_row"))).alias("last"),
+    )
+    file = Window.partitionBy("path")
+    before = file.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    whole = (
+        blocks.withColumn("_shift", F.coalesce(F.sum("lines").over(before), F.lit(0)) - F.col("start"))
+        .select("path", "_block", "_shift", F.min(F.col("first") + F.col("_shift")).over(file).alias("first"),
+                F.max(F.col("last") + F.col("_shift")).over(file).alias("last"), F.sum("good").over(file).alias("good"))
+        .filter(F.col("good") == F.col("last") - F.col("first") + 1)
+        .select("path", "_block", (F.col("_shift") - F.col("first")).alias("_shift"))
+    )
+    records = lines.filter(filled).join(whole, ["path", "_block"])
+    numbered = records.select("path", (F.col("_row") + F.col("_shift")).cast("int").alias("line_no"), "line")
+    return parse_records(numbered).drop("line", "good")
