@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from chanlake.operators import search
 from chanlake.operators.lookups import plan_lookups
 from chanlake.operators.search import search_by_relevance
 from chanlake.plans import collection
@@ -74,3 +75,17 @@ def test_relevance_of_given_listings(spark):
     got = {tuple(r)[:2]: r.score for r in collection.search_by_relevance(spark, folder).collect()}
     want = {w[:2]: w[3] for w in relevance(topics, listed, 50)}
     assert want and all(abs(got[key] - score) < 2e-6 for key, score in want.items())
+
+
+def test_relevance_in_blocks_passes_on_only_the_best(spark, monkeypatch):
+    monkeypatch.setattr(search, "TOPICS", 7)
+    monkeypatch.setattr(search, "LISTINGS", 40)
+    # Made up: all listings and topics share a word, and channels are listed twice.
+    listed = [(f"c{i // 2}", "garden " * (i % 5 + 1), f"w{i % 11} w{i % 3}") for i in range(200)]
+    topics = [f"garden w{i}" for i in range(20)]
+    got = search_by_relevance(spark.createDataFrame([(t,) for t in topics], "query string"),
+                              spark.createDataFrame(listed, "channel_id string, title string, description string"), k=3)
+    want = relevance(topics, listed, 3)
+    found = sorted(got.collect())
+    assert [tuple(r)[:3] for r in found] == [w[:3] for w in want]
+    assert all(abs(g.score - w[3]) < 2e-6 for g, w in zip(found, want))
