@@ -103,6 +103,18 @@ def test_a_stopped_daily_job_starts_over(spark, monkeypatch, stop):
     assert cycle.rejected_hits(spark, root).count() == cycle.rejected_hits(spark, root).select("run_id", "topic_pos", "rank").distinct().count()
 
 
+def test_the_daily_job_looks_each_channel_up_once(spark, monkeypatch):
+    looked, lookup = [], cycle.discovery.lookup_details
+
+    def counted(hits, catalog):
+        looked.append((hits.count(), hits.select("channel_id").distinct().count()))
+        return lookup(hits, catalog)
+
+    monkeypatch.setattr(cycle.discovery, "lookup_details", counted)
+    assert tables.run_daily_cycle(spark, sf_dir("sf0.001")).count()
+    assert [rows == channels for rows, channels in looked] == [True]
+
+
 def test_small_print(spark):
     got = parse_records(spark.createDataFrame([('{"id":"a","id":"b"}',)], "line string")).first()
     assert got.good and got.id == "b"  # a key may occur twice
