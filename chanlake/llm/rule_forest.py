@@ -3,8 +3,9 @@
 A document's rule statistics (length of words, symbols, repeated lines, repeated words)
 become rates. A tree parts a few documents by random splits until each stands alone; a
 document that is parted from the others after few splits is unusual. One forest splits all
-rates and one more each rate alone. How unusual a document may be in each of them follows
-from labelled documents, as not everything unusual is bad.
+rates and one more each rate alone. Each document grows at least one tree of every forest.
+How unusual a document may be in each of them follows from all labelled documents, as not
+everything unusual is bad.
 """
 
 from __future__ import annotations
@@ -13,11 +14,13 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chanlake.llm.words import Words, mix, windows, word_batches
+from chanlake.session import written
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 WINDOW = 5  # words
@@ -87,7 +90,7 @@ def rates(counts: np.ndarray) -> np.ndarray:
 @dataclass
 class Forest:
     """Trees in which the children of node i are 2i + 1 and 2i + 2. A document whose
-    ``score`` is above ``limit`` is unusual; scores are between 0 and 1."""
+    ``score`` is above ``limit`` is unusual; scores are between 0 and 1, to four decimals."""
 
     rate: np.ndarray
     split: np.ndarray
@@ -102,82 +105,103 @@ class Forest:
             while node.size and node[0] < len(split):
                 node = 2 * node + 1 + (rows[every, rate[node]] > split[node])
             total += length[node - len(split)]
-        return 2.0 ** (-total / len(self.split) / self.usual)
+        return np.round(2.0 ** (-total / len(self.split) / self.usual), 4)
 
 
-def _mean_path(n: int) -> float:
+def _mean_path(n: float) -> float:
     """Mean path length of an unsuccessful search in a binary tree of n documents."""
     return 0.0 if n < 2 else 2 * (math.log(n - 1) + np.euler_gamma) - 2 * (n - 1) / n
 
 
-def grow_forest(rows: np.ndarray, of: list[int], trees: int, tree_rows: int, seed: int = 7) -> Forest:
-    """Trees over ``tree_rows`` random rows each. A node splits one of the rates ``of`` that
-    differs among its rows, at a random value between its least and its greatest."""
-    random, depth = np.random.default_rng(seed), max(1, math.ceil(math.log2(tree_rows)))
+def grow_tree(rows: np.ndarray, of: list[int], depth: int, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rate, split and length (see :class:`Forest`) of a tree over ``rows``. A node splits one
+    of the rates ``of`` that differs among its rows, at a random value between its least and
+    its greatest."""
     inner = 2 ** depth - 1
-    forest = Forest(np.zeros((trees, inner), np.int64), np.full((trees, inner), np.inf), np.zeros((trees, inner + 1)),
-                    _mean_path(min(tree_rows, len(rows))) or 1.0)
-    for tree in range(trees):
-        todo = [(0, 0, rows[random.choice(len(rows), min(tree_rows, len(rows)), replace=False)])]
-        while todo:
-            node, level, own = todo.pop()
-            low, high = own.min(0), own.max(0)
-            differ = [r for r in of if low[r] < high[r]]
-            if level == depth or not differ:
-                first = (node + 1) << (depth - level)  # the leftmost place below, counted from 1
-                forest.length[tree, first - 1 - inner] = level + _mean_path(len(own))
-                continue
-            rate = random.choice(differ)
-            split = random.uniform(low[rate], high[rate])
-            forest.rate[tree, node], forest.split[tree, node] = rate, split
-            right = own[:, rate] > split
-            todo += [(2 * node + 1, level + 1, own[~right]), (2 * node + 2, level + 1, own[right])]
-    return forest
-
-
-def best_limit(scores: np.ndarray, good: np.ndarray, weight: float) -> tuple[float, float]:
-    """(gain, score): above that score the number of bad documents exceeds ``weight`` times
-    the number of good ones by the gain, which is the largest. (0, infinity) if none does."""
+    rates, splits, lengths = np.zeros(inner, np.int64), np.full(inner, np.inf), np.zeros(inner + 1)
+    todo = [(0, 0, rows)]
+    while todo:
+        node, level, own = todo.pop()
+        low, high = (own.min(0), own.max(0)) if len(own) else (rows[0], rows[0])
+        differ = [r for r in of if low[r] < high[r]]
+        if level == depth or not differ:
+            first = (node + 1) << (depth - level)  # the leftmost place below, counted from 1
+            lengths[first - 1 - inner] = level + _mean_path(len(own))
+            continue
+        rate = random.choice(differ)
+        split = random.uniform(low[rate], high[rate])
+        rates[node], splits[node] = rate, split
+        right = own[:, rate] > split
+        todo += [(2 * node + 1, level + 1, own[~right]), (2 * node + 2, level + 1, own[right])]
+    return rates, splits, lengths
+
+
+def grow_forests(counts: DataFrame, trees: int, tree_rows: int, seed: int = 7) -> dict[str, Forest]:
+    """The forests of RATES over all documents of ``counts``, which are dealt out to the trees:
+    each to one, or to as many as it takes to give a tree about ``tree_rows`` of them."""
+    total, depth = counts.count(), max(1, math.ceil(math.log2(tree_rows)))
+    copies = min(trees, -(-trees * tree_rows // max(total, 1)))
+    first = F.pmod(F.xxhash64("doc_id", *COUNTS), F.lit(trees))
+    dealt = counts.select(*COUNTS, F.explode(F.sequence(first, first + copies - 1)).alias("tree")).withColumn("tree", F.col("tree") % trees)
+
+    def grow(key: tuple, own: pd.DataFrame) -> pd.DataFrame:
+        rows = rates(own[COUNTS].to_numpy(float))
+        return pd.DataFrame([(key[0], name, *grow_tree(rows, of, depth, np.random.default_rng([seed, key[0], place])))
+                             for place, (name, of) in enumerate(RATES.items())], columns=["tree", "name", "rate", "split", "length"])
+
+    grown = dealt.groupBy("tree").applyInPandas(grow, "tree long, name string, rate array<long>, split array<double>, length array<double>")
+    of: dict[str, list] = {name: [] for name in RATES}
+    for tree in sorted(grown.collect(), key=lambda t: t.tree):
+        of[tree.name].append(tree)
+    usual = _mean_path(total * copies / trees) or 1.0
+    return {name: Forest(*(np.array([t[part] for t in own]) for part in ("rate", "split", "length")), usual) for name, own in of.items()}
+
+
+def best_limit(scores: np.ndarray, gains: np.ndarray) -> tuple[float, float]:
+    """(gain, score): documents above that score gain the most, which is the sum of ``gains``
+    of their scores; ``scores`` are distinct. (0, infinity) if none gain anything."""
     order = np.argsort(-scores)
-    scores, gain = scores[order], np.cumsum(np.where(good[order], -weight, 1.0))
-    gain = gain[:-1][scores[:-1] > scores[1:]]  # equal scores share a fate
-    between = ((scores[:-1] + scores[1:]) / 2)[scores[:-1] > scores[1:]]
+    scores, gain = scores[order], np.cumsum(gains[order])[:-1]
     best = int(np.argmax(gain)) if len(gain) else 0
-    return (float(gain[best]), float(between[best])) if len(gain) and gain[best] > 0 else (0.0, math.inf)
-
-
-def _sample(counts: DataFrame, most: int, *more: str) -> np.ndarray:
-    """Up to ``most`` rows as an array, the same ones each time."""
-    rows = counts.orderBy(F.xxhash64("doc_id", *COUNTS), "doc_id").limit(most).select(*COUNTS, *more)
-    return np.array(rows.collect(), float).reshape(-1, len(COUNTS) + len(more))
+    return (float(gain[best]), float(scores[best] + scores[best + 1]) / 2) if len(gain) and gain[best] > 0 else (0.0, math.inf)
 
 
 def fit_forests(counts: DataFrame, labels: DataFrame, trees: int = 100, tree_rows: int = 256,
-                label_rows: int = 20_000, weight: float = 10.0) -> dict[str, Forest]:
+                weight: float = 10.0) -> dict[str, Forest]:
     """Forests by name for the documents of ``counts`` (see :func:`rule_statistics`) that
-    pass the fixed rules. They grow from at most trees * tree_rows of them. Their limits come
-    from at most label_rows of those with a ``quality`` (0 or 1) in ``labels``: the forest
-    that best parts them gets its limit first, the next one for what then remains, while
-    that helps. Losing a share of the good documents weighs as much as keeping ``weight``
-    times that share of the bad ones. Without labels of both kinds no document is unusual."""
+    pass the fixed rules; they grow from all of these. Their limits come from all of those
+    with a ``quality`` (0 or 1) in ``labels``: the forest that best parts them gets its limit
+    first, the next one for what then remains, while that helps. Losing a share of the good
+    documents weighs as much as keeping ``weight`` times that share of the bad ones. Without
+    labels of both kinds no document is unusual. Only trees, and how many labelled documents
+    have each score, are brought together."""
     passed = counts.filter(~fails_rules())
-    rows = rates(_sample(passed, trees * tree_rows))
     known = labels.filter("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    labelled = _sample(passed.join(known, "doc_id"), label_rows, "quality")
-    good = labelled[:, -1] > 0
-    if good.all() or not good.any():
+    labelled = passed.join(known, "doc_id").select(*COUNTS, (F.col("quality") > 0).alias("good"))
+    kinds = {r.good: r["count"] for r in labelled.groupBy("good").count().collect()}
+    if len(kinds) < 2:
         return {}
-    weight *= (~good).sum() / good.sum()
-    grown = {name: grow_forest(rows, of, trees, tree_rows) for name, of in RATES.items()}
-    scores = {name: f.scores(rates(labelled[:, :-1])) for name, f in grown.items()}
-    found, left = {}, np.ones(len(good), bool)
+    weight *= kinds[False] / kinds[True]
+    grown = grow_forests(passed, trees, tree_rows)
+
+    def score(batches):
+        for batch in batches:
+            rows = rates(np.stack([batch.column(c).to_numpy().astype(float) for c in COUNTS], axis=1))
+            yield pa.RecordBatch.from_arrays([batch.column("good"), *(pa.array(f.scores(rows)) for f in grown.values())], ["good", *grown])
+
+    left = written(labelled.mapInArrow(score, "good boolean, " + ", ".join(f"`{name}` double" for name in grown)), "scores")
+    found: dict[str, Forest] = {}
     while len(found) < len(grown):
-        limits = {name: best_limit(scores[name][left], good[left], weight) for name in grown if name not in found}
-        name = max(limits, key=limits.get)
+        limits = {}
+        for name in grown.keys() - found.keys():
+            gain = F.sum(F.when(F.col("good"), -weight).otherwise(1.0))
+            scores = np.array(left.groupBy(name).agg(gain).collect(), float).reshape(-1, 2)  # at most 10,001
+            limits[name] = best_limit(scores[:, 0], scores[:, 1])
+        name = max(sorted(limits), key=limits.get)
         if limits[name][0] <= 0:
             break
         found[name], grown[name].limit = grown[name], limits[name][1]
-        left &= scores[name] <= grown[name].limit
+        left = left.filter(F.col(name) <= grown[name].limit)
     return found
 
 

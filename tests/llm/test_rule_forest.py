@@ -68,3 +68,12 @@ def test_only_fixed_rules_count_without_labels_of_both_kinds(spark, quality):
     got = rule_forest.judge(counts, rule_forest.fit_forests(counts, labels))
     assert {r.doc_id for r in got.collect() if not r.kept} == {100, 101, 102}
     assert not rule_forest.judge(counts.limit(0), rule_forest.fit_forests(counts.limit(0), labels)).count()
+
+
+def test_every_document_grows_a_tree_and_every_label_counts(spark):
+    # Made up: counts of documents that pass the fixed rules; one alone has many symbols.
+    one = "id = 77777"
+    counts = spark.range(100_000).selectExpr("id as doc_id", "100L as n_words", "500 + id % 7 as word_chars", f"if({one}, 90L, id % 3) as n_symbols",
+                                             "0L as n_dup_lines", "0L as n_repeat_words")
+    forests = rule_forest.fit_forests(counts, counts.selectExpr("doc_id", "if(doc_id = 77777, 0, 1) as quality"), trees=10)
+    assert [r.doc_id for r in rule_forest.judge(counts, forests).filter("not kept").collect()] == [77777]
