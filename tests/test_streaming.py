@@ -92,3 +92,12 @@ def test_running_totals_and_alerts_over_restart(spark):
     seen = {r.id: (os.path.basename(r.path), r.line_no, r.query) for r in spark.read.parquet(alerts).collect()}
     assert seen == {"A": ("o1.json", 0, "x"), "B": ("o1.json", 1, "x"), "C": ("o4.json", 0, "x"),
                     "D": ("o4.json", 1, "x")}
+
+
+def test_alerts_name_the_first_record_of_a_large_batch(spark):
+    inbox, out = tempfile.mkdtemp(prefix="run-", dir="/tmp"), run_dir(spark, "test-first")
+    # Made-up arrivals, whose names sort against their order.
+    write_objects(inbox, [(f"{9 - i}.json", [rec(f"only{i}", "e", "x"), rec("A", "e", f"q{i}"), rec("A", "e", "later")]) for i in range(8)], 1_700_000_000)
+    st.run_new_channel_alerts(spark, inbox, out, f"{out}-checkpoint", max_files=8)
+    seen = {r.id: (os.path.basename(r.path), r.line_no, r.query) for r in spark.read.parquet(out).collect()}
+    assert seen["A"] == ("9.json", 1, "q0") and len(seen) == 9
