@@ -94,6 +94,18 @@ def test_running_totals_and_alerts_over_restart(spark):
                     "D": ("o4.json", 1, "x")}
 
 
+def test_lanes_read_every_name_once(spark):
+    inbox, out = tempfile.mkdtemp(prefix="run-", dir="/tmp"), run_dir(spark, "test-reader")
+    names = ["2026-03-01.json", "2026-03-02.json", "a!.json", "b-.json", "c^.json", "é.json", "x.json.txt"]
+    write_objects(inbox, [(name, [rec(name, "e1", "x"), rec("B", "e1", "y")]) for name in names] + [("bad9.json", None)], 1_700_000_000)
+    for _ in range(2):  # the second time, nothing is left to do
+        st.run_snapshot_reader(spark, inbox, out, f"{out}-checkpoint")
+        got = sorted((r.id, r.line_no) for r in st.streamed_records(spark, out).collect())
+        assert got == sorted([(name, 0) for name in names[:-1]] + [("B", 1)] * (len(names) - 1))
+        states = [r.state for r in st.streamed_outcomes(spark, out).collect()]
+        assert sorted(states) == ["FAILED"] + ["SUCCEEDED"] * (len(names) - 1)
+
+
 def test_alerts_name_the_first_record_of_a_large_batch(spark):
     inbox, out = tempfile.mkdtemp(prefix="run-", dir="/tmp"), run_dir(spark, "test-first")
     # Made-up arrivals, whose names sort against their order.
