@@ -1,6 +1,7 @@
 """Snapshot files on storage: reading by layout, loading one arrival, writing dated
 snapshots, archiving and moving routed files. All files are made up for the test."""
 
+import datetime as dt
 import json
 import os
 import tempfile
@@ -181,3 +182,14 @@ def test_explicit_layout(spark):
     # Read with the wrong layout, an object is not well-formed and yields nothing.
     assert read_snapshot_files(spark, os.path.join(d, "l.json"), layout="array").count() == 0
     assert read_snapshot_files(spark, os.path.join(d, "l.json"), layout="lines").count() == 2
+
+
+def test_odd_collector_names_keep_their_own_revisions(spark):
+    root = run_dir(spark, "odd-names")
+    day = dt.date(2026, 3, 1)
+    names = ["a*", "ab", "r2", "x[1]", "x1", "{y}"]
+    for query in ("first", "second"):
+        rows = spark.createDataFrame([(n, day, query) for n in names], "collector string, snapshot_date date, query string")
+        keys = write_snapshot(spark, rows.select("*", *(F.lit(None).cast(f.dataType).alias(f.name) for f in S.RAW.fields if f.name != "query")), root)
+        assert keys == sorted(f"{n}/{'r1/' if query == 'second' else ''}2026-03-01.json" for n in names)
+    assert sorted((r.collector, r.query) for r in read_written_snapshots(spark, root).collect()) == [(n, "second") for n in sorted(names)]
