@@ -113,3 +113,11 @@ def test_alerts_name_the_first_record_of_a_large_batch(spark):
     st.run_new_channel_alerts(spark, inbox, out, f"{out}-checkpoint", max_files=8)
     seen = {r.id: (os.path.basename(r.path), r.line_no, r.query) for r in spark.read.parquet(out).collect()}
     assert seen["A"] == ("9.json", 1, "q0") and len(seen) == 9
+
+
+def test_progress_on_a_local_disk_is_written_by_plain_renames(spark):
+    key = "spark.sql.streaming.checkpointFileManagerClass"
+    with st._stream_settings(spark, run_dir(spark, "test-settings"), {"spark.sql.shuffle.partitions": "3"}):
+        assert spark.conf.get(key).endswith(".FileSystemBasedCheckpointFileManager")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert spark.conf.get(key, None) is None and spark.conf.get("spark.sql.shuffle.partitions") == "8"
