@@ -115,6 +115,15 @@ def test_alerts_name_the_first_record_of_a_large_batch(spark):
     assert seen["A"] == ("9.json", 1, "q0") and len(seen) == 9
 
 
+def test_alerts_are_raised_once_over_many_batches(spark):
+    inbox, out = tempfile.mkdtemp(prefix="run-", dir="/tmp"), run_dir(spark, "test-once")
+    # Made-up arrivals: every object repeats all ids of those before it.
+    write_objects(inbox, [(f"{i}.json", [rec(f"c{k}", "e", f"q{i}") for k in range(i + 1)]) for i in range(4)], 1_700_000_000)
+    st.run_new_channel_alerts(spark, inbox, out, f"{out}-checkpoint", max_files=1)
+    alerts = sorted((r.id, os.path.basename(r.path), r.query, r.batch) for r in spark.read.parquet(out).collect())
+    assert alerts == [(f"c{i}", f"{i}.json", f"q{i}", i) for i in range(4)]
+
+
 def test_progress_on_a_local_disk_is_written_by_plain_renames(spark):
     key = "spark.sql.streaming.checkpointFileManagerClass"
     with st._stream_settings(spark, run_dir(spark, "test-settings"), {"spark.sql.shuffle.partitions": "3"}):
