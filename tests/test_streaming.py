@@ -12,6 +12,7 @@ from chanlake.operators.merge import merge_upsert
 from chanlake.plans.loading import load_objects
 from chanlake.session import run_dir
 from chanlake.sources.channel_table import ChannelTable
+from chanlake.sources.snapshots import parse_records
 from chanlake.streaming import inbox as st
 
 
@@ -130,3 +131,8 @@ def test_progress_on_a_local_disk_is_written_by_plain_renames(spark):
         assert spark.conf.get(key).endswith(".FileSystemBasedCheckpointFileManager")
         assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
     assert spark.conf.get(key, None) is None and spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_checked_records_are_parsed_alike(spark):
+    lines = spark.createDataFrame([(json.dumps(rec("A", "e1", "x")),), (None,), ('{"id": 7}',)], "line string")
+    assert parse_records(lines, checked=True).collect() == parse_records(lines).collect()
