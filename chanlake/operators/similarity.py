@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chanlake.operators.components import connected
+from chanlake.session import written
 
 
 def jaccard_top_k(pairs: DataFrame, item: str, member: str, k: int = 5) -> DataFrame:
@@ -74,47 +75,38 @@ def near_duplicates(docs: DataFrame, id_col: str, text_col: str, threshold: floa
     """Pairs (id_a < id_b) of documents whose word 3-shingle sets have Jaccard
     similarity at least ``threshold``, with the exact similarity. Candidates come from
     MinHash banding (``bands`` x ``rows`` hash functions); a pair at similarity 0.8
-    shares a band with probability above 0.999."""
-    d = docs.select(F.col(id_col).alias("id"), words_of(F.col(text_col)).alias("_w")).filter(
+    shares a band with probability above 0.999. Needs a checkpoint folder.
+
+    Texts with equal sets are compared once, by 64-bit hashes of their shingles. Only pairs
+    of sets that are alike are joined with the documents that hold them, so however often a
+    text is copied, its shingles are moved once."""
+    words = docs.select(F.col(id_col).alias("id"), words_of(F.col(text_col)).alias("_w")).filter(
         F.col("_w").isNotNull() & (F.size("_w") >= min_words)
-    ).select("id", word_shingles(F.col("_w")).alias("sh"))
-    # MinHash signature: one row per (document, shingle hash), then one grouped
-    # aggregate computes every permutation's minimum in a single codegen'd pass.
-    hashed = d.select("id", F.explode("sh").alias("_s")).select(
-        "id", F.xxhash64("_s").bitwiseAND(F.lit(0x7FFFFFFF)).alias("_h"))
-    params = _hash_params(bands * rows)
-    mins = hashed.groupBy("id").agg(*[
-        F.min(_permutation(a, b)(F.col("_h"))).alias(f"_m{i}") for i, (a, b) in enumerate(params)
-    ])
-    # Documents with the same signature (copied texts) are banded once: candidates
-    # are pairs of distinct signatures sharing a band, plus the pairs inside each
-    # signature group, so a text copied many times is not paired once per band.
-    mins = mins.withColumn("_sig", F.xxhash64(*[F.col(f"_m{i}") for i in range(len(params))]))
-    members = mins.select("id", "_sig")
-    reps = mins.groupBy("_sig").agg(*[F.min(f"_m{i}").alias(f"_m{i}") for i in range(len(params))])
-    band_keys = F.array(*[
-        F.struct(F.lit(i).alias("band"),
-                 F.xxhash64(*[F.col(f"_m{j}") for j in range(i * rows, (i + 1) * rows)]).alias("bucket"))
-        for i in range(bands)
-    ])
-    sigs = reps.select("_sig", F.explode(band_keys).alias("_b")).select("_sig", "_b.band", "_b.bucket")
-    left = sigs.select(F.col("_sig").alias("sig_a"), "band", "bucket")
-    right = sigs.select(F.col("_sig").alias("sig_b"), "band", "bucket")
-    sig_pairs = left.join(right, ["band", "bucket"]).filter(F.col("sig_a") < F.col("sig_b")) \
-        .select("sig_a", "sig_b").distinct()
-    sig_pairs = sig_pairs.unionByName(
-        reps.select(F.col("_sig").alias("sig_a"), F.col("_sig").alias("sig_b")))
-    ma = members.select(F.col("id").alias("id_x"), F.col("_sig").alias("sig_a"))
-    mb = members.select(F.col("id").alias("id_y"), F.col("_sig").alias("sig_b"))
-    pairs = sig_pairs.join(ma, "sig_a").join(mb, "sig_b").filter(F.col("id_x") != F.col("id_y"))
-    cand = pairs.select(F.least("id_x", "id_y").alias("id_a"), F.greatest("id_x", "id_y").alias("id_b")).distinct()
-    sa = d.select(F.col("id").alias("id_a"), F.col("sh").alias("_sa"))
-    sb = d.select(F.col("id").alias("id_b"), F.col("sh").alias("_sb"))
-    j = cand.join(sa, "id_a").join(sb, "id_b").withColumn(
-        "jaccard",
-        F.size(F.array_intersect("_sa", "_sb")) / F.size(F.array_union("_sa", "_sb")),
     )
-    return j.filter(F.col("jaccard") >= threshold).select("id_a", "id_b", "jaccard")
+    shingles = words.select("id", F.sort_array(F.transform(word_shingles(F.col("_w")), lambda s: F.xxhash64(s))).alias("sh"))
+    d = written(shingles.select("id", F.xxhash64("sh").alias("set"), "sh"), "shingles")
+    sets = written(d.groupBy("set").agg(F.first("sh").alias("sh")), "sets")
+    # MinHash signature: one row per shingle, then one grouped aggregate computes every
+    # permutation's minimum in a single codegen'd pass.
+    hashed = sets.select("set", F.explode("sh").alias("_s")).select("set", F.col("_s").bitwiseAND(F.lit(0x7FFFFFFF)).alias("_h"))
+    mins = hashed.groupBy("set").agg(*[
+        F.min(_permutation(a, b)(F.col("_h"))).alias(f"_m{i}") for i, (a, b) in enumerate(_hash_params(bands * rows))
+    ])
+    buckets = mins.select("set", F.explode(F.array(*[
+        F.xxhash64(F.lit(i), *[f"_m{j}" for j in range(i * rows, (i + 1) * rows)]) for i in range(bands)
+    ])).alias("bucket"))
+    near = buckets.withColumnRenamed("set", "set_a").join(buckets.withColumnRenamed("set", "set_b"), "bucket").filter(
+        F.col("set_a") < F.col("set_b")).select("set_a", "set_b").distinct()
+    common = F.size(F.array_intersect("_sa", "_sb"))
+    alike = near.join(sets.select(F.col("set").alias("set_a"), F.col("sh").alias("_sa")), "set_a").join(
+        sets.select(F.col("set").alias("set_b"), F.col("sh").alias("_sb")), "set_b").select(
+        "set_a", "set_b", (common / (F.size("_sa") + F.size("_sb") - common)).alias("jaccard")).filter(F.col("jaccard") >= threshold)
+    same = sets.select(F.col("set").alias("set_a"), F.col("set").alias("set_b"), F.lit(1.0).alias("jaccard"))
+    x = d.select(F.col("id").alias("id_x"), F.col("set").alias("set_a"))
+    y = d.select(F.col("id").alias("id_y"), F.col("set").alias("set_b"))
+    pairs = alike.unionByName(same).join(x, "set_a").join(y, "set_b").filter(
+        (F.col("id_x") < F.col("id_y")) | ((F.col("set_a") != F.col("set_b")) & (F.col("id_x") != F.col("id_y"))))
+    return pairs.select(F.least("id_x", "id_y").alias("id_a"), F.greatest("id_x", "id_y").alias("id_b"), "jaccard")
 
 
 def connected_components(edges: DataFrame, node: str, via: str) -> DataFrame:

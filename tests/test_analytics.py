@@ -258,3 +258,11 @@ def test_core_plans_run_without_python(spark):
     for df in (snapshots.curate_channels(spark, d), collection.discover_channels(spark, d)):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_near_duplicates_between_copied_texts(spark):
+    words = [f"w{i}" for i in range(60)]  # made-up texts, each held by 20 documents
+    texts = [" ".join(words), " ".join([*words[:-1], "other"])]
+    df = spark.createDataFrame([(f"{i:02}{k}", text) for k, text in enumerate(texts) for i in range(20)], "id string, d string")
+    got = {(r.id_a, r.id_b): r.jaccard for r in near_duplicates(df, "id", "d").collect()}
+    assert got == {(a, b): 1.0 if a[-1] == b[-1] else 57 / 59 for a, b in itertools.combinations(sorted(r.id for r in df.collect()), 2)}
