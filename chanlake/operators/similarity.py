@@ -22,21 +22,19 @@ from chanlake.session import written
 def jaccard_top_k(pairs: DataFrame, item: str, member: str, k: int = 5) -> DataFrame:
     """For each ``item``, the ``k`` most similar other items by Jaccard similarity of
     their ``member`` sets (ties: other item ascending). Only item pairs that share a
-    member are considered."""
+    member are considered. Pairs are counted once for both directions and by hashes of the
+    items, as a task may hold a count for every pair."""
     s = pairs.select(item, member).distinct()
-    sizes = s.groupBy(item).agg(F.count(F.lit(1)).alias("_size"))
-    a = s.select(F.col(item).alias("a"), F.col(member).alias("_m"))
-    b = s.select(F.col(item).alias("b"), F.col(member).alias("_m"))
-    common = a.join(b, "_m").filter(F.col("a") != F.col("b")).groupBy("a", "b").agg(
-        F.count(F.lit(1)).alias("common")
-    )
-    sa = sizes.select(F.col(item).alias("a"), F.col("_size").alias("_sa"))
-    sb = sizes.select(F.col(item).alias("b"), F.col("_size").alias("_sb"))
-    j = common.join(sa, "a").join(sb, "b").withColumn(
-        "jaccard", F.col("common") / (F.col("_sa") + F.col("_sb") - F.col("common"))
-    )
+    sizes = s.groupBy(item).agg(F.count(F.lit(1)).alias("size")).select(F.xxhash64(item).alias("key"), F.struct(F.col(item).alias("name"), "size").alias("item"))
+    keyed = s.filter(F.col(item).isNotNull()).select(F.xxhash64(item).alias("x"), F.col(member).alias("_m"))
+    common = keyed.join(keyed.withColumnRenamed("x", "y"), "_m").filter("x < y").groupBy("x", "y").agg(F.count(F.lit(1)).alias("common"))
+    j = common.join(sizes.select(F.col("key").alias("x"), F.col("item").alias("_x")), "x").join(
+        sizes.select(F.col("key").alias("y"), F.col("item").alias("_y")), "y").withColumn(
+        "jaccard", F.col("common") / (F.col("_x.size") + F.col("_y.size") - F.col("common")))
+    way = lambda a, b: F.struct(F.col(f"{a}.name").alias("a"), F.col(f"{b}.name").alias("b"))
+    both = j.select(F.explode(F.array(way("_x", "_y"), way("_y", "_x"))).alias("_p"), "common", "jaccard").select("_p.*", "common", "jaccard")
     w = Window.partitionBy("a").orderBy(F.col("jaccard").desc(), F.col("b").asc())
-    return j.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k).select(
+    return both.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k).select(
         "a", "rank", "b", "common", "jaccard"
     )
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from chanlake.functions.language import with_language
 from chanlake.operators.coverage import cover_greedily
 from chanlake.operators.search import search_catalog, search_channels
-from chanlake.operators.similarity import connected_components, near_duplicates, word_shingles, words_of
+from chanlake.operators.similarity import connected_components, jaccard_top_k, near_duplicates, word_shingles, words_of
 from chanlake.plans import analytics, collection, snapshots
 from chanlake.sources import tables as tb
 from tests.conftest import sf_dir
@@ -266,3 +266,13 @@ def test_near_duplicates_between_copied_texts(spark):
     df = spark.createDataFrame([(f"{i:02}{k}", text) for k, text in enumerate(texts) for i in range(20)], "id string, d string")
     got = {(r.id_a, r.id_b): r.jaccard for r in near_duplicates(df, "id", "d").collect()}
     assert got == {(a, b): 1.0 if a[-1] == b[-1] else 57 / 59 for a, b in itertools.combinations(sorted(r.id for r in df.collect()), 2)}
+
+
+def test_similar_items_are_counted_once_for_both_directions(spark):
+    sets = {"a": {1, 2, 3}, "b": {1, 2}, "c": {1}, "d": {1}, "e": {9}}
+    top = jaccard_top_k(spark.createDataFrame([(i, m) for i, s in sets.items() for m in s], "item string, member int"), "item", "member", 2)
+    got = {}
+    for r in sorted(top.collect()):
+        got.setdefault(r.a, []).append((r.b, r.common))
+    assert got == {"a": [("b", 2), ("c", 1)], "b": [("a", 2), ("c", 1)], "c": [("d", 1), ("b", 1)], "d": [("c", 1), ("b", 1)]}
+    assert "xxhash64(item" in top._jdf.queryExecution().optimizedPlan().toString()  # names aren't held for each pair
