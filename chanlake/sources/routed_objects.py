@@ -15,6 +15,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chanlake.session import written
+
 MOVED = "file_id long, object_key string, location string, lines long, copy string"
 
 
@@ -42,12 +44,19 @@ class RoutedObjects:
         ``lines`` has their content (file_id, line_no, line)."""
         copy, routes = uuid.uuid4().hex, routes.select("file_id", "object_key", "location")
         routes = self.waiting(routes).union(self.waiting(routes.filter("location = 'success'").join(self.moved(), "file_id", "left_semi"), "success"))
-        content = lines.select("file_id", "line_no", "line").distinct()
+        routes = written(routes, "moving")  # Spark knows its size, so the lines aren't shuffled to find those that move
+        content = lines.select("file_id", "line_no", "line").join(routes, "file_id")
+        hashed = lambda rows: rows.select("file_id", F.xxhash64("line_no", "line").alias("hash"))
+        once = hashed(content).groupBy("file_id", "hash").agg(F.count("*").alias("n"))
+        source = written(once.groupBy("file_id").agg(F.count("*").alias("lines"), F.bit_xor("hash").alias("digest"), F.max("n").alias("n")), "moving")
+        repeated = source.filter("n > 1").select("file_id")  # only these have to be freed of repeated lines
+        if not repeated.isEmpty():
+            content = content.join(repeated, "file_id", "left_anti").union(content.join(repeated, "file_id", "left_semi").distinct())
         folder = f"{self.root}/copies/copy={copy}"
-        content.join(routes, "file_id").write.partitionBy("location").parquet(folder)
-        described = lambda rows: rows.groupBy("file_id").agg(F.count("*").alias("lines"), F.bit_xor(F.xxhash64("line_no", "line")).alias("digest"))
-        arrived = described(self.spark.read.schema("file_id long, line_no int, line string").parquet(folder)).toDF("file_id", "got", "got_digest")
-        whole = (routes.join(described(content), "file_id", "left").join(arrived, "file_id", "left")
+        content.write.partitionBy("location").parquet(folder)
+        copied = hashed(self.spark.read.schema("file_id long, line_no int, line string").parquet(folder))
+        arrived = copied.groupBy("file_id").agg(F.count("*").alias("got"), F.bit_xor("hash").alias("got_digest"))
+        whole = (routes.join(source, "file_id", "left").join(arrived, "file_id", "left")
                  .filter(F.col("lines").eqNullSafe(F.col("got")) & F.col("digest").eqNullSafe(F.col("got_digest"))))
         (whole.select("file_id", "object_key", "location", F.coalesce("lines", F.lit(0)).cast("long").alias("lines"), F.lit(copy).alias("copy"))
          .write.mode("append").parquet(f"{self.root}/moved"))

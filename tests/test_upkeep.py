@@ -10,6 +10,7 @@ from chanlake import schemas as S
 from chanlake.plans import collection, tables, upkeep
 from chanlake.session import run_dir
 from chanlake.sources import tables as tb
+from chanlake.sources.routed_objects import RoutedObjects
 from tests.conftest import sf_dir
 
 
@@ -105,3 +106,12 @@ def test_failed_object_is_loaded_by_a_retry_and_overwrites_later_arrivals(spark)
     assert {r.file_id: r.location for r in store.moved().collect()} == {1: "success", 2: "success"}
     assert [r.description for r in table.read().collect()] == ["retried"]
     assert not load_and_route(spark, table, store, files, mended, staging, retry=True).count()
+
+
+def test_repeated_lines_are_moved_once(spark):
+    store = RoutedObjects(spark, run_dir(spark, "test-repeats"))
+    lines = spark.createDataFrame([(1, 0, "a"), (1, 0, "a"), (1, 1, "b"), (2, 0, "c"), (4, 0, "stays")], "file_id long, line_no int, line string")
+    routes = spark.createDataFrame([(1, "k1.json", "success"), (2, "k2.json", "failure"), (3, "k3.json", "success")], "file_id long, object_key string, location string")
+    store.move(routes, lines)
+    assert {r.file_id: (r.location, r.lines) for r in store.moved().collect()} == {1: ("success", 2), 2: ("failure", 1), 3: ("success", 0)}
+    assert sorted(r.line for r in store.read("success").collect()) == ["a", "b"]
