@@ -125,6 +125,18 @@ def test_write_snapshot_round_trip_and_same_date_rewrite(spark):
     assert read_written_snapshots(spark, root).count() == 2
 
 
+def test_snapshots_are_read_once_and_replaced_files_stay_closed(spark):
+    root = run_dir(spark, "test-snapshots")
+    for number in (1, 2, 3):
+        write_snapshot(spark, _written(spark, [("2026-03-01", rec(number))] + [("2026-03-02", rec(9))] * (number == 1)), root)
+    back = read_written_snapshots(spark, root)
+    plan = back._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan
+    for replaced in ("h1/2026-03-01.json", "h1/r1/2026-03-01.json"):
+        os.remove(os.path.join(root.removeprefix("file:"), replaced))
+    assert sorted((str(r.snapshot_date), r.id) for r in back.collect()) == [("2026-03-01", "C3"), ("2026-03-02", "C9")]
+
+
 def test_archive_is_idempotent_per_object(spark):
     root = run_dir(spark, "test-archive")
     recs = spark.createDataFrame(
