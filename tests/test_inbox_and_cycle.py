@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chanlake import schemas as S
 from chanlake.functions.columns import strip_ws
 from chanlake.operators.transforms import filter_english
-from chanlake.plans import cycle, tables
+from chanlake.plans import cycle, loading, tables
 from chanlake.plans.loading import load_and_route, load_objects
 from chanlake.session import run_dir
 from chanlake.sources import tables as tb
@@ -50,6 +50,24 @@ def test_each_upload_follows_its_own_load(spark):
     assert not load_and_route(spark, table, store, again, more, staging).count()
 
 
+def test_a_load_parses_only_the_lines_of_its_objects(spark, monkeypatch):
+    table, plans, stage = new_table(spark), [], loading.stage_batch
+
+    def seen(spark, batch, *where):
+        plans.append(batch._jdf.queryExecution().optimizedPlan().toString())
+        return stage(spark, batch, *where)
+
+    monkeypatch.setattr(loading, "stage_batch", seen)
+    # Made up: a good object, one with a null line, and lines without an object.
+    files = spark.createDataFrame([(1, "a/x.json", "lines", DAY), (2, "a/y.json", "lines", DAY)], FILES)
+    lines = spark.createDataFrame([(1, 0, record("c1")), (1, 1, "{}"), (2, 0, record("c2")), (2, 1, None), (3, 0, record("c3")), (None, 0, record("c4"))], LINES)
+    got = load_objects(spark, table, files, lines, run_dir(spark, "staging")).collect()
+    assert {r.file_id: tuple(r)[2:] for r in got} == {1: ("SUCCEEDED", 2, 1), 2: ("FAILED", 0, 0)}
+    assert [r.id for r in table.read().collect()] == ["c1"]
+    below = plans[0].split("Join Inner")[1].split("\n", 1)[1]
+    assert "from_json" not in below
+
+
 def test_objects_loaded_before_a_stop_are_moved_after_it(spark):
     table, store, staging = new_table(spark), RoutedObjects(spark, run_dir(spark, "objects")), run_dir(spark, "staging")
     files = spark.createDataFrame([(1, "a/x.json", "lines", DAY)], FILES)
