@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from chanlake import schemas as S
 from chanlake.operators.routing import copy_routed_files, decide_outcomes, still_in_inbox
+from chanlake.plans import loading, tables
 from chanlake.plans.loading import load_snapshot, processed_objects
 from chanlake.session import run_dir
+from chanlake.sources import snapshots as sn
 from chanlake.sources.channel_table import ChannelTable
 from chanlake.sources.snapshot_writer import archive_records, read_archive, read_written_snapshots, write_snapshot
 from chanlake.sources.snapshots import read_snapshot_files
@@ -153,6 +155,25 @@ def test_archive_is_idempotent_per_object(spark):
     assert read_archive(spark, root).count() == 1
 
 
+def test_archiving_judges_lines_once(spark, monkeypatch):
+    folder, root, calls = run_dir(spark, "test-input"), run_dir(spark, "test-archive"), []
+    day = dt.datetime(2026, 3, 1)
+    # Made up: a good object with a repeated line, a broken one, one with a null line, an empty one and a log.
+    files = [(1, "a/2026-03-01.json", "lines", day), (2, "a/2026-03-02.json", "lines", day), (3, "a/x.json", "array", day),
+             (4, "a/2026-03-04.json", "lines", day), (5, "a/x.log", "text", day)]
+    lines = [(1, 0, '{"id":"A"}'), (1, 0, '{"id":"A"}'), (1, 1, "{}"), (2, 0, '{"id":"B"}'), (2, 1, '{"id":'), (3, 0, None), (5, 0, "{}"), (None, 0, "{}")]
+    spark.createDataFrame(files, "file_id long, object_key string, layout string, arrived_at timestamp").write.parquet(f"{folder}/snapshot_files.parquet")
+    spark.createDataFrame(lines, "file_id long, line_no int, line string").write.parquet(f"{folder}/snapshot_lines.parquet")
+    judge = sn.object_status
+    for module in (sn, loading):
+        monkeypatch.setattr(module, "object_status", lambda *given: calls.append(1) or judge(*given))
+    monkeypatch.setattr(tables, "run_dir", lambda *_: root)
+    got = tables.archive_raw_snapshots(spark, folder).collect()
+    assert sorted((r.file_id, r.line_no, r.id) for r in got if r.id) == [(1, 0, "A")] * 2 and len(got) == 3
+    assert sorted((r.file_id, r.line_no) for r in spark.read.parquet(f"{root}/quarantine").collect()) == [(2, 0), (2, 1), (3, 0)]
+    assert len(calls) == 1
+
+
 def test_route_and_copy_files(spark):
     inbox = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     ok_dir = tempfile.mkdtemp(prefix="run-", dir="/tmp")
